@@ -25,13 +25,8 @@ def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
     """Rows where ``column`` equals ``value``; a text column is compared after ``try_cast``
     so stray text never raises under ANSI mode."""
     c = F.col(column)
-    field = df.schema[column].dataType
-    if isinstance(field, T.StringType) and not isinstance(value, str):
-        lit = F.lit(value)
-        c = F.try_cast(c, "bigint" if isinstance(value, int) else "double") if hasattr(F, "try_cast") else c.try_cast(
-            "bigint" if isinstance(value, int) else "double"
-        )
-        return df.where(c == lit)
+    if isinstance(df.schema[column].dataType, T.StringType) and not isinstance(value, str):
+        c = c.try_cast("bigint" if isinstance(value, int) else "double")
     return df.where(c == F.lit(value))
 
 
