@@ -54,6 +54,13 @@ class Landing:
         )
 
 
+def _refresh(spark: SparkSession, table: str) -> None:
+    """Batches of a stream write through the stream's own session; drop this session's
+    cached file listing of ``table`` so it sees the new files."""
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+
+
 def check_mode(mode: str) -> str:
     if mode not in LOAD_MODES:
         raise ValueError(f"unknown load mode {mode!r}; expected one of {LOAD_MODES}")
@@ -74,6 +81,7 @@ def load_full_refresh(spark: SparkSession, landing: Landing, table: str, locatio
             batch.write.format("parquet").option("path", location).saveAsTable(table)
 
     run_available(landing.stream(spark), landing.checkpoint, replace)
+    _refresh(spark, table)
 
 
 # ----------------------------------------------------------------------------- dated append
@@ -100,6 +108,7 @@ def load_dated_append(spark: SparkSession, landing: Landing, table: str, locatio
         stamped.write.insertInto(table, overwrite=False)
 
     run_available(landing.stream(spark), landing.checkpoint, append)
+    _refresh(spark, table)
 
 
 # ----------------------------------------------------------------------------- SCD2
@@ -200,6 +209,7 @@ def load_scd2(
         merge_day(spark, history, batch, run_date, flagged, batch_id=f"b{batch_id}")
 
     run_available(landing.stream(spark), landing.checkpoint, apply)
+    _refresh(spark, history.name)
 
 
 def run_load(
@@ -251,3 +261,4 @@ def stream_scd2(spark: SparkSession, landing: Landing, history: HistoryTable, fl
             merge_day(spark, history, rows, day, flagged, batch_id=f"s{batch_id}")
 
     run_available(stream, landing.checkpoint, apply)
+    _refresh(spark, history.name)
