@@ -61,18 +61,19 @@ def random_batch(rng, keys):
     return rows
 
 
-def spark_day(spark, history, batch, day, flagged):
+def spark_day(spark, history, batch, day, flagged, strategy="auto"):
     hist = spark.createDataFrame(history, SCHEMA)
     raw = spark.createDataFrame(batch, BATCH)
     valid = scd2.valid_batch(raw, "id", VALUES, "flag" if flagged else None)
     current = scd2.current_rows(hist)
-    merged = scd2.merge(current, valid, "id", day, VALUES, "flag" if flagged else None)
+    merged = scd2.merge(current, valid, "id", day, VALUES, "flag" if flagged else None, strategy=strategy)
     closed = [h for h in history if h[5] != OPEN_END]
     return closed + [tuple(r) for r in merged.collect()]
 
 
+@pytest.mark.parametrize("strategy", ["broadcast", "shuffle"])
 @pytest.mark.parametrize("seed,flagged", [(1, True), (2, False), (3, True)])
-def test_random_days_match_the_model(spark, seed, flagged):
+def test_random_days_match_the_model(spark, seed, flagged, strategy):
     rng = random.Random(seed)
     keys = list(range(1, 9))
     start = dt.date(2024, 1, 1)
@@ -82,7 +83,7 @@ def test_random_days_match_the_model(spark, seed, flagged):
         day = start + dt.timedelta(days=i + 1)
         batch = random_batch(rng, keys)
         expected = model_day(expected, batch, day, flagged)
-        history = spark_day(spark, history, batch, day, flagged)
+        history = spark_day(spark, history, batch, day, flagged, strategy)
         assert_same_rows(history, expected, f"day {day}")
         keyed = [h for h in history if h[0] is not None]
         open_keys = [h[0] for h in keyed if h[5] == OPEN_END]
@@ -90,5 +91,5 @@ def test_random_days_match_the_model(spark, seed, flagged):
         for k in set(h[0] for h in keyed):
             spans = sorted((h[4], h[5]) for h in keyed if h[0] == k and h[4] < h[5])
             assert all(a[1] <= b[0] for a, b in zip(spans, spans[1:])), f"overlap for {k}"
-        replay = spark_day(spark, history, batch, day, flagged)
+        replay = spark_day(spark, history, batch, day, flagged, strategy)
         assert_same_rows(replay, history, "replaying a day changes nothing")

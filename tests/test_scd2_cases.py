@@ -143,3 +143,23 @@ def test_merge_plan_runs_no_python(spark, flagged):
     df = merged(spark, [(2, "Michael", 32, "Panama", "u")], flagged=flagged)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("strategy", ["broadcast", "shuffle"])
+def test_both_merge_shapes_agree_on_the_feed(spark, root_small, strategy):
+    from tidemark.plans import person
+
+    current = person.current(spark, root_small)
+    valid = person.valid_day(spark, root_small)
+    got = rows(scd2.merge_cdc(current, valid, "id", person.FIRST_RUN_DATE, person.VALUES, strategy=strategy))
+    assert_same_rows(got, rows(person.scd2_merge_cdc(spark, root_small)))
+
+
+def test_shuffle_shape_shuffles_the_open_slice_once(spark, root_small):
+    from tidemark.plans import person
+
+    df = scd2.merge_cdc(person.current(spark, root_small), person.valid_day(spark, root_small), "id",
+                        person.FIRST_RUN_DATE, person.VALUES, strategy="shuffle")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("person_history.parquet") == 2  # keyed and NULL-key rows, one scan each
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan

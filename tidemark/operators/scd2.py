@@ -20,11 +20,11 @@ are compared. A batch is first *validated*: rows with a NULL key are rejected, e
 collapse to one row, and a key sent with two different rows on one day is rejected whole.
 
 Plan shape. The batch is deduplicated with a map-side combining aggregate, then checked per
-key with a window on the same hash partitioning, so it reaches the merge already partitioned
-by the key. The merge joins the current slice with the batch once (left outer, so every
-stored row is classified exactly once, NULL keys included) and finds the keys that need a
-new version with an anti join against the matched keys of the same join; both joins read the
-same two shuffles. Nothing is collected to the driver and no Python runs in the plan.
+key with a window on the same hash partitioning; both shuffles are over the batch only.
+The merge then takes one of two shapes (see :func:`merge`): for a batch under a checked row
+count, the batch is broadcast and the open slice is only scanned; otherwise open rows and
+batch rows are shuffled once by key and windows classify them. Nothing is collected to the
+driver and no Python runs in the plan.
 """
 
 from __future__ import annotations
@@ -161,6 +161,11 @@ def _matches(values: Sequence[str]) -> Column:
     return F.col(_SENT).isNotNull() & ~F.col(_DELETE) & _same_values(values)
 
 
+# Batches with at most this many rows are broadcast to the open slice, which is then
+# scanned but never shuffled; larger batches take the single-shuffle window plan.
+BROADCAST_ROWS = 1_000_000
+
+
 def merge(
     current: DataFrame,
     batch: DataFrame,
@@ -169,32 +174,105 @@ def merge(
     values: Sequence[str] | None = None,
     flag_col: str | None = "flag",
     delete_value: str = DELETE_MARKER,
+    strategy: str = "auto",
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Merge a *valid* batch into the current slice; returns the new current-slice rows
     (those still open and those closed on ``run_date``), in ``current``'s column order.
 
     With ``flag_col=None`` no row is a delete (upsert merge). ``values`` defaults to every
     current column other than the key and validity columns.
+
+    ``strategy`` picks the physical shape:
+
+    * ``"broadcast"``: the batch is broadcast to a left join with the open slice and to a
+      join that finds keys sent with unchanged values; the open slice is scanned twice and
+      never shuffled. Right for daily deltas.
+    * ``"shuffle"``: open rows and batch rows are unioned and shuffled once by key; windows
+      over each key decide what every row becomes. Right for batches too big to broadcast.
+    * ``"auto"`` (default): counts the batch (an action on the small side only) and
+      broadcasts it when it has at most ``broadcast_rows`` rows.
     """
     keys = _keys(key)
     values = list(values) if values is not None else [c for c in current.columns if c not in (*keys, START_COL, END_COL)]
+    if strategy == "auto":
+        strategy = "broadcast" if batch.count() <= broadcast_rows else "shuffle"
+    if strategy == "shuffle":
+        return _merge_by_window(current, batch, keys, run_date, values, flag_col, delete_value)
+    if strategy != "broadcast":
+        raise ValueError(f"unknown merge strategy {strategy!r}")
+    small = F.broadcast(batch)
     r = F.lit(as_date(run_date))
-    aligned = _aligned(current, batch, keys, values, flag_col, delete_value)
+    aligned = _aligned(current, small, keys, values, flag_col, delete_value)
     keep = F.col(_SENT).isNull() | (~F.col(_DELETE) & _same_values(values))
     stored = aligned.select(
         *[F.when(keep, F.col(END_COL)).otherwise(r).alias(END_COL) if c == END_COL else F.col(c) for c in current.columns]
     )
-    return stored.unionByName(new_versions(current, batch, keys, run_date, values, flag_col, delete_value, aligned))
+    return stored.unionByName(new_versions(current, small, keys, run_date, values, flag_col, delete_value, aligned))
 
 
-def merge_cdc(current, batch, key, run_date, values=None, flag_col="flag", delete_value=DELETE_MARKER) -> DataFrame:
+_FROM_BATCH = "_from_batch__"
+_SENT_ROW = "_sent_row__"
+_MATCHED = "_matched__"
+
+
+def _merge_by_window(current, batch, keys, run_date, values, flag_col, delete_value) -> DataFrame:
+    """The merge as one shuffle of open rows and batch rows by key.
+
+    Open rows with a NULL key never match and pass through without the shuffle. Within a
+    key, the batch row (there is at most one in a valid batch) is spread to every open row
+    by a window; a second window over the same partitioning tells the batch row whether
+    any open row holds its values.
+    """
+    r = F.lit(as_date(run_date))
+    delete = is_marker(F.col(flag_col), delete_value) if flag_col else F.lit(False)
+    unkeyed = current.where(_any_null(keys))
+    stored = current.where(_no_null(keys)).select(
+        *current.columns, F.lit(False).alias(_FROM_BATCH), F.lit(False).alias(_DELETE)
+    )
+    sent = batch.select(
+        *[F.col(c) for c in keys],
+        *[F.col(c) for c in values],
+        F.lit(None).cast("date").alias(START_COL),
+        F.lit(None).cast("date").alias(END_COL),
+        F.lit(True).alias(_FROM_BATCH),
+        delete.alias(_DELETE),
+    )
+    rows = stored.unionByName(sent.select(*stored.columns))
+    w = Window.partitionBy(*keys)
+    batch_row = F.struct(*[F.col(c).alias(c) for c in values], F.col(_DELETE).alias("d"))
+    spread = rows.withColumn(_SENT_ROW, F.max(F.when(F.col(_FROM_BATCH), batch_row)).over(w))
+    same = all_equal_null_safe((F.col(c), F.col(_SENT_ROW)[c]) for c in values)
+    matched = (~F.col(_FROM_BATCH)) & F.col(_SENT_ROW).isNotNull() & ~F.col(_SENT_ROW)["d"] & same
+    flagged = spread.withColumn(_MATCHED, F.coalesce(matched, F.lit(False)))
+    decided = flagged.withColumn("_any_match__", F.max(F.col(_MATCHED)).over(w))
+    keep_open = F.col(_SENT_ROW).isNull() | F.col(_MATCHED)
+    from_batch = F.col(_FROM_BATCH)
+    # One projection emits both kinds of rows, so the shuffle above is planned once.
+    wanted = decided.where(~from_batch | (~F.col(_DELETE) & ~F.col("_any_match__")))
+    out = wanted.select(
+        *[
+            F.when(from_batch, r).otherwise(F.col(c)).alias(c)
+            if c == START_COL
+            else F.when(from_batch, F.lit(OPEN_END)).when(keep_open, F.col(c)).otherwise(r).alias(c)
+            if c == END_COL
+            else F.col(c)
+            for c in current.columns
+        ]
+    )
+    return unkeyed.unionByName(out)
+
+
+def merge_cdc(
+    current, batch, key, run_date, values=None, flag_col="flag", delete_value=DELETE_MARKER, strategy="auto"
+) -> DataFrame:
     """Flagged merge: carried, unchanged, new, reopened, changed-closed and deleted-closed rows."""
-    return merge(current, batch, key, run_date, values, flag_col, delete_value)
+    return merge(current, batch, key, run_date, values, flag_col, delete_value, strategy)
 
 
-def merge_upsert(current, batch, key, run_date, values=None) -> DataFrame:
+def merge_upsert(current, batch, key, run_date, values=None, strategy="auto") -> DataFrame:
     """Unflagged merge: every batch row is an insert or update; nothing is deleted."""
-    return merge(current, batch, key, run_date, values, flag_col=None)
+    return merge(current, batch, key, run_date, values, flag_col=None, strategy=strategy)
 
 
 def new_versions(

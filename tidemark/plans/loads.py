@@ -173,7 +173,11 @@ def merge_day(
     )
     tables.append_rows(quarantined, history.quarantine, history.quarantine_location)
 
-    valid = scd2.valid_batch(delivered, history.key, values, flag)
+    token = f"{batch_id or 'adhoc'}-{uuid.uuid4().hex}"
+    folder = f"{history.staging}/{day.isoformat()}/{token}"
+    # The validated batch is staged once: the merge reads it several times, and its row
+    # count (from the staged files) decides whether it is broadcast.
+    valid = tables.stage_parquet(scd2.valid_batch(delivered, history.key, values, flag), f"{folder}/batch")
     current = scd2.current_rows(hist)
     current = current.withColumn(
         START_COL,
@@ -184,10 +188,7 @@ def merge_day(
     )
     merged = scd2.merge(current, valid, history.key, day, values, flag, history.delete_value)
     closed_today = hist.where(F.col(END_COL) == F.lit(day))
-    token = batch_id or "adhoc"
-    staged = tables.stage_parquet(
-        merged.unionByName(closed_today), f"{history.staging}/{day.isoformat()}/{token}-{uuid.uuid4().hex}"
-    )
+    staged = tables.stage_parquet(merged.unionByName(closed_today), f"{folder}/merged")
     tables.publish_history_partitions(spark, history.name, staged, day)
     return staged
 
