@@ -46,6 +46,7 @@ def model_day(history, batch, day, flagged=True):
 
 
 def random_batch(rng, keys):
+    # Names, ages and addresses are made up for the test.
     names = ["Ann", "Bob", None, "", " Ann"]
     flags = ["i", "u", "d", "D", None, " d"]
     rows = []

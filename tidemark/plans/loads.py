@@ -166,6 +166,10 @@ def merge_day(
     hist = spark.table(history.name)
     values = [c for c in hist.columns if c not in (*history.key, START_COL, END_COL)]
     flag = history.flag_col if flagged else None
+    token = f"{batch_id or 'adhoc'}-{uuid.uuid4().hex}"
+    folder = f"{history.staging}/{day.isoformat()}/{token}"
+    # The delivery is parsed once; the checks and the merge read the staged copy.
+    delivered = tables.stage_parquet(delivered, f"{folder}/delivered")
 
     rejected = scd2.rejected_rows(delivered, history.key, values, flag)
     quarantined = rejected.select(
@@ -173,8 +177,6 @@ def merge_day(
     )
     tables.append_rows(quarantined, history.quarantine, history.quarantine_location)
 
-    token = f"{batch_id or 'adhoc'}-{uuid.uuid4().hex}"
-    folder = f"{history.staging}/{day.isoformat()}/{token}"
     # The validated batch is staged once: the merge reads it several times, and its row
     # count (from the staged files) decides whether it is broadcast.
     valid = tables.stage_parquet(scd2.valid_batch(delivered, history.key, values, flag), f"{folder}/batch")
