@@ -139,8 +139,7 @@ def bootstrap_history(spark: SparkSession, history: HistoryTable, schema: T.Stru
 
 def store_history(spark: SparkSession, history: HistoryTable, rows: DataFrame) -> None:
     """Create the history table from existing history rows (one write, all partitions)."""
-    tables.create_history_table(spark, history.name, rows.schema, history.location)
-    rows.write.insertInto(history.name, overwrite=False)
+    tables.store_partitioned(spark, history.name, rows, history.location)
 
 
 def merge_day(
@@ -156,8 +155,9 @@ def merge_day(
     1. Rejected rows (NULL key, conflicting repeats) go to the quarantine table first.
     2. The valid batch is merged into the open partition; rows already closed on the run
        date (an earlier run that day) are carried into the staged run-date partition.
-    3. The merged rows are staged below a folder unique to this call, then partitions
-       ``run_date`` and ``9999-12-31`` are overwritten from the staged copy.
+    3. The merged rows are staged, partitioned by ``end_date__``, below a folder unique to
+       this call; partitions ``run_date`` and ``9999-12-31`` are then pointed at the staged
+       folders (no second write of the current slice).
 
     A run date earlier than a stored open start fails the staging job, before any publish.
     Returns the staged rows.
@@ -190,9 +190,9 @@ def merge_day(
     )
     merged = scd2.merge(current, valid, history.key, day, values, flag, history.delete_value)
     closed_today = hist.where(F.col(END_COL) == F.lit(day))
-    staged = tables.stage_parquet(merged.unionByName(closed_today), f"{folder}/merged")
+    staged = tables.stage_partitions(merged.unionByName(closed_today), f"{folder}/merged")
     tables.publish_history_partitions(spark, history.name, staged, day)
-    return staged
+    return spark.read.parquet(staged)
 
 
 def load_scd2(

@@ -1,9 +1,12 @@
 """Catalog tables written by the jobs.
 
 History tables are Parquet data-source tables partitioned by ``end_date__``: the open
-versions are one partition, so the daily merge reads only it, and a publish rewrites only
-the run-date and open partitions with static partition specs (a dynamic overwrite would
-leave the old open partition in place when every key is deleted).
+versions are one partition, so the daily merge reads only it. A publish replaces only the
+run-date and open partitions: the merged rows are staged partitioned by ``end_date__`` in a
+folder unique to the batch, and the two partitions are pointed at their staged folders, so
+the current slice is written once per day, not twice. (A dynamic partition overwrite would
+leave the old open partition in place when every key is deleted; a static one is kept as
+:func:`overwrite_history_partitions`.)
 """
 
 from __future__ import annotations
@@ -37,16 +40,60 @@ def create_history_table(spark: SparkSession, name: str, schema: T.StructType, l
     )
 
 
+def store_partitioned(spark: SparkSession, table: str, rows: DataFrame, location: str) -> None:
+    """Create a history table from existing rows: one partitioned write to ``location``,
+    then the partitions found there are registered in the catalog."""
+    rows.write.mode("errorifexists").partitionBy(END_COL).parquet(location)
+    create_history_table(spark, table, rows.schema, location)
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
+
+
 def stage_parquet(df: DataFrame, path: str) -> DataFrame:
     """Materialise ``df`` to ``path`` and read it back, so its inputs may be overwritten."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def publish_history_partitions(spark: SparkSession, table: str, staged: DataFrame, run_date: str | dt.date) -> None:
-    """Replace partition ``end_date__ = run_date`` and the open partition with the staged
-    rows of each; every other partition is untouched. Running it again with the same
-    staged rows gives the same table, so an interrupted publish is retried as is."""
+def stage_partitions(df: DataFrame, path: str) -> str:
+    """Write ``df`` below ``path`` partitioned by ``end_date__`` (one write) and return
+    ``path``; each partition folder can then be published as it is."""
+    df.write.mode("errorifexists").partitionBy(END_COL).parquet(path)
+    return path
+
+
+def _partition_folders(spark: SparkSession, path: str) -> set[str]:
+    """``end_date__=...`` folder names holding staged files (a listing, no data read)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception:
+        return set()
+    return {seg for f in files for seg in f.split("/") if seg.startswith(END_COL + "=")}
+
+
+def publish_history_partitions(spark: SparkSession, table: str, staged_path: str, run_date: str | dt.date) -> None:
+    """Make partitions ``end_date__ = run_date`` and ``9999-12-31`` of ``table`` hold exactly
+    the staged rows of each, by pointing them at the staged folders (catalog operations,
+    no data rewritten); a partition with no staged rows is removed from the table, its
+    files left in place. Every other partition is untouched. Publishing the same staged
+    folder again gives the same table, so an interrupted publish is simply retried.
+    """
+    present = _partition_folders(spark, staged_path)
+    for end in (as_date(run_date), OPEN_END):
+        folder = f"{END_COL}={end.isoformat()}"
+        spec = f"{END_COL} = DATE '{end.isoformat()}'"
+        if folder in present:
+            where = f"{staged_path.rstrip('/')}/{folder}"
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{where}'")
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{where}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+    spark.catalog.refreshTable(table)
+
+
+def overwrite_history_partitions(spark: SparkSession, table: str, staged: DataFrame, run_date: str | dt.date) -> None:
+    """The same publish by rewriting: ``INSERT OVERWRITE`` each of the two partitions with a
+    static partition spec (for catalogs that cannot re-point a partition)."""
     day = as_date(run_date)
     cols = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != END_COL)
     view = f"staged_{uuid.uuid4().hex}"
