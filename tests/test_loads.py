@@ -117,3 +117,41 @@ def test_unknown_mode_is_refused(spark, tmp_path):
     base, landing, _, db = setup(spark, tmp_path)
     with pytest.raises(ValueError):
         loads.run_load(spark, "x", landing, f"{db}.t", f"{base}/t")
+
+
+def test_file_stream_takes_each_file_once_across_restarts(spark, tmp_path):
+    from tidemark.streaming import files as streams
+
+    base, landing, _, _ = setup(spark, tmp_path)
+    out = f"{base}/ingested"
+    deliver(base, "a.psv", "1|Ann|30|North|i\n1|Ann|30|North|i\n")
+    streams.ingest_files(spark, f"{base}/landing", f"{base}/landing", PERSON, out, f"{base}/ck", f"{base}/arch")
+    streams.ingest_files(spark, f"{base}/landing", f"{base}/landing", PERSON, out, f"{base}/ck", f"{base}/arch")
+    deliver(base, "b.psv", "2|Bob|40|South|u\n")
+    streams.ingest_files(spark, f"{base}/landing", f"{base}/landing", PERSON, out, f"{base}/ck", f"{base}/arch")
+    got = sorted((r.file_name, r.id) for r in spark.read.parquet(out).collect())
+    assert got == [("a.psv", 1), ("a.psv", 1), ("b.psv", 2)]
+
+
+def test_rewrite_publish_matches_repointed_publish(spark, tmp_path):
+    from tidemark.sinks import tables
+
+    base = str(tmp_path / "publish")
+    schema = "id bigint, v string, start_date__ date, end_date__ date"
+    day = dt.date(2024, 3, 1)
+    stored = [(1, "a", dt.date(2024, 1, 1), OPEN_END), (2, "b", dt.date(2024, 1, 1), dt.date(2024, 2, 1))]
+    staged_rows = [(1, "a", dt.date(2024, 1, 1), day), (1, "a2", day, OPEN_END)]
+    results = []
+    for i, publish in enumerate(("repoint", "rewrite")):
+        name = f"pub_{uuid.uuid4().hex[:8]}"
+        tables.store_partitioned(spark, name, spark.createDataFrame(stored, schema), f"{base}/{i}/table")
+        staged = spark.createDataFrame(staged_rows, schema)
+        if publish == "repoint":
+            path = tables.stage_partitions(staged, f"{base}/{i}/staged")
+            tables.publish_history_partitions(spark, name, path, day)
+            tables.publish_history_partitions(spark, name, path, day)  # a retry changes nothing
+        else:
+            tables.overwrite_history_partitions(spark, name, tables.stage_parquet(staged, f"{base}/{i}/staged"), day)
+        results.append(rows(spark.table(name)))
+    assert_same_rows(results[0], results[1])
+    assert_same_rows(results[0], staged_rows + [stored[1]])

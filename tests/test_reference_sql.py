@@ -32,6 +32,8 @@ QUERIES = {
     "history_integrity_check": person.history_integrity_check,
     "history_changes_per_day": person.history_changes_per_day,
     "history_versions_per_key": person.history_versions_per_key,
+    "history_gaps": person.history_gaps,
+    "batch_rejects_per_day": person.batch_rejects_per_day,
     "count_by_group": reports.count_by_group,
     "readings_count_by_station": reports.readings_count_by_station,
     "filter_equals": reports.filter_equals,

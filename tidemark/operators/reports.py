@@ -52,5 +52,11 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def sort_global(df: DataFrame, column: str) -> DataFrame:
-    """One total ascending order (NULLs first); text sorts by code point, so "10" < "2"."""
-    return df.orderBy(F.col(column).asc_nulls_first())
+    """One total ascending order (NULLs first); text sorts by code point, so "10" < "2".
+
+    Rows with equal values may come in any order, so ties are broken by a hash of the whole
+    row: the range partitioner can then split a value held by many rows across tasks
+    instead of sending all of them to one.
+    """
+    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.orderBy(F.col(column).asc_nulls_first(), tie)

@@ -13,9 +13,7 @@ Any other mode is refused before anything is read.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -237,15 +235,6 @@ def run_load(
         load_scd2(spark, landing, history, run_date, flagged)
 
 
-def history_rows(spark: SparkSession, history: HistoryTable, ends: Sequence[dt.date] | None = None) -> DataFrame:
-    """The stored history, optionally only the given ``end_date__`` partitions."""
-    rows = spark.table(history.name)
-    if ends is not None:
-        rows = rows.where(F.col(END_COL).isin([as_date(e) for e in ends]))
-    return rows
-
-
-
 def stream_scd2(spark: SparkSession, landing: Landing, history: HistoryTable, flagged: bool = True) -> None:
     """SCD2 merge driven by the file stream: each batch of newly landed files is merged
     one landing day at a time, oldest first, the landing day being the run date.

@@ -155,3 +155,13 @@ def history_changes_per_day(spark: SparkSession, root: str) -> DataFrame:
 def history_versions_per_key(spark: SparkSession, root: str) -> DataFrame:
     return hist.versions_per_key(history(spark, root), KEY)
 
+
+
+def history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Keys whose history has a period with no valid version (deleted, then back)."""
+    return hist.gaps(history(spark, root), KEY)
+
+
+def batch_rejects_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected delivered rows per run date and reason, for run monitoring."""
+    return scd2_batch_validate(spark, root).groupBy("run_date", "reason").agg(F.count(F.lit(1)).alias("n"))
