@@ -163,3 +163,13 @@ def test_shuffle_shape_shuffles_the_open_slice_once(spark, root_small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("person_history.parquet") == 2  # keyed and NULL-key rows, one scan each
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+
+
+def test_auto_shape_follows_the_measured_batch_size(spark):
+    current = spark.createDataFrame(STORED, HISTORY_SCHEMA)
+    valid = scd2.valid_batch(spark.createDataFrame([(2, "Michael", 32, "Panama", "u")], BATCH_SCHEMA), "id", VALUES)
+    small = scd2.merge_cdc(current, valid, "id", R, VALUES)
+    large = scd2.merge(current, valid, "id", R, VALUES, broadcast_bytes=0)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in large._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(rows(small), rows(large))

@@ -161,9 +161,18 @@ def _matches(values: Sequence[str]) -> Column:
     return F.col(_SENT).isNotNull() & ~F.col(_DELETE) & _same_values(values)
 
 
-# Batches with at most this many rows are broadcast to the open slice, which is then
-# scanned but never shuffled; larger batches take the single-shuffle window plan.
-BROADCAST_ROWS = 1_000_000
+# Batches whose measured size is at most this many bytes are broadcast to the open slice,
+# which is then scanned but never shuffled; larger batches take the single-shuffle plan.
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def batch_bytes(batch: DataFrame) -> int:
+    """Measured size of a batch: the text length of every value plus a fixed cost per row
+    and value, from one aggregate over the batch (the small side only)."""
+    per_row = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in batch.columns)
+    row = batch.agg(F.count(F.lit(1)).alias("n"), F.sum(per_row).alias("b")).first()
+    rows, text = int(row["n"] or 0), int(row["b"] or 0)
+    return text + rows * (16 + 8 * len(batch.columns))
 
 
 def merge(
@@ -175,7 +184,7 @@ def merge(
     flag_col: str | None = "flag",
     delete_value: str = DELETE_MARKER,
     strategy: str = "auto",
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Merge a *valid* batch into the current slice; returns the new current-slice rows
     (those still open and those closed on ``run_date``), in ``current``'s column order.
@@ -190,13 +199,13 @@ def merge(
       never shuffled. Right for daily deltas.
     * ``"shuffle"``: open rows and batch rows are unioned and shuffled once by key; windows
       over each key decide what every row becomes. Right for batches too big to broadcast.
-    * ``"auto"`` (default): counts the batch (an action on the small side only) and
-      broadcasts it when it has at most ``broadcast_rows`` rows.
+    * ``"auto"`` (default): measures the batch (:func:`batch_bytes`, an action on the
+      small side only) and broadcasts it when it is at most ``broadcast_bytes``.
     """
     keys = _keys(key)
     values = list(values) if values is not None else [c for c in current.columns if c not in (*keys, START_COL, END_COL)]
     if strategy == "auto":
-        strategy = "broadcast" if batch.count() <= broadcast_rows else "shuffle"
+        strategy = "broadcast" if batch_bytes(batch) <= broadcast_bytes else "shuffle"
     if strategy == "shuffle":
         return _merge_by_window(current, batch, keys, run_date, values, flag_col, delete_value)
     if strategy != "broadcast":
