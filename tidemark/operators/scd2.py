@@ -239,9 +239,9 @@ def _merge_by_window(current, batch, keys, run_date, values, flag_col, delete_va
     stored = current.where(_no_null(keys)).select(
         *current.columns, F.lit(False).alias(_FROM_BATCH), F.lit(False).alias(_DELETE)
     )
+    carried = [c for c in current.columns if c not in (START_COL, END_COL)]
     sent = batch.select(
-        *[F.col(c) for c in keys],
-        *[F.col(c) for c in values],
+        *[F.col(c) for c in carried],
         F.lit(None).cast("date").alias(START_COL),
         F.lit(None).cast("date").alias(END_COL),
         F.lit(True).alias(_FROM_BATCH),
@@ -249,10 +249,10 @@ def _merge_by_window(current, batch, keys, run_date, values, flag_col, delete_va
     )
     rows = stored.unionByName(sent.select(*stored.columns))
     w = Window.partitionBy(*keys)
-    batch_row = F.struct(*[F.col(c).alias(c) for c in values], F.col(_DELETE).alias("d"))
+    batch_row = F.struct(*[F.col(c).alias(c) for c in values], F.col(_DELETE).alias(_DELETE))
     spread = rows.withColumn(_SENT_ROW, F.max(F.when(F.col(_FROM_BATCH), batch_row)).over(w))
     same = all_equal_null_safe((F.col(c), F.col(_SENT_ROW)[c]) for c in values)
-    matched = (~F.col(_FROM_BATCH)) & F.col(_SENT_ROW).isNotNull() & ~F.col(_SENT_ROW)["d"] & same
+    matched = (~F.col(_FROM_BATCH)) & F.col(_SENT_ROW).isNotNull() & ~F.col(_SENT_ROW)[_DELETE] & same
     flagged = spread.withColumn(_MATCHED, F.coalesce(matched, F.lit(False)))
     decided = flagged.withColumn("_any_match__", F.max(F.col(_MATCHED)).over(w))
     keep_open = F.col(_SENT_ROW).isNull() | F.col(_MATCHED)
