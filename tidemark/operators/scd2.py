@@ -166,13 +166,22 @@ def _matches(values: Sequence[str]) -> Column:
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def batch_bytes(batch: DataFrame) -> int:
-    """Measured size of a batch: the text length of every value plus a fixed cost per row
-    and value, from one aggregate over the batch (the small side only)."""
+def size_metrics(batch: DataFrame) -> list[Column]:
+    """Aggregates that measure a batch: its rows ``n`` and the text length ``b`` of all
+    its values. Usable with ``agg`` or with ``observe`` while the batch is written."""
     per_row = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in batch.columns)
-    row = batch.agg(F.count(F.lit(1)).alias("n"), F.sum(per_row).alias("b")).first()
-    rows, text = int(row["n"] or 0), int(row["b"] or 0)
-    return text + rows * (16 + 8 * len(batch.columns))
+    return [F.count(F.lit(1)).alias("n"), F.sum(per_row).alias("b")]
+
+
+def size_from_metrics(metrics, n_columns: int) -> int:
+    """Bytes estimated from :func:`size_metrics`: text plus a fixed cost per row and value."""
+    rows, text = int(metrics["n"] or 0), int(metrics["b"] or 0)
+    return text + rows * (16 + 8 * n_columns)
+
+
+def batch_bytes(batch: DataFrame) -> int:
+    """Measured size of a batch, from one aggregate over the batch (the small side only)."""
+    return size_from_metrics(batch.agg(*size_metrics(batch)).first(), len(batch.columns))
 
 
 def merge(

@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,9 +175,12 @@ def merge_day(
     )
     tables.append_rows(quarantined, history.quarantine, history.quarantine_location)
 
-    # The validated batch is staged once: the merge reads it several times, and its row
-    # count (from the staged files) decides whether it is broadcast.
-    valid = tables.stage_parquet(scd2.valid_batch(delivered, history.key, values, flag), f"{folder}/batch")
+    # The validated batch is staged once, as the merge reads it several times; its size is
+    # measured while it is written and decides whether the merge broadcasts it.
+    valid = scd2.valid_batch(delivered, history.key, values, flag)
+    measured = Observation(f"batch_{uuid.uuid4().hex}")
+    valid = tables.stage_parquet(valid.observe(measured, *scd2.size_metrics(valid)), f"{folder}/batch")
+    shape = "broadcast" if scd2.size_from_metrics(measured.get, len(valid.columns)) <= scd2.BROADCAST_BYTES else "shuffle"
     current = scd2.current_rows(hist)
     current = current.withColumn(
         START_COL,
@@ -186,7 +189,7 @@ def merge_day(
             F.raise_error(F.lit(f"run date {day} precedes a stored start in {history.name}")),
         ).otherwise(F.col(START_COL)),
     )
-    merged = scd2.merge(current, valid, history.key, day, values, flag, history.delete_value)
+    merged = scd2.merge(current, valid, history.key, day, values, flag, history.delete_value, strategy=shape)
     closed_today = hist.where(F.col(END_COL) == F.lit(day))
     staged = tables.stage_partitions(merged.unionByName(closed_today), f"{folder}/merged")
     tables.publish_history_partitions(spark, history.name, staged, day)
