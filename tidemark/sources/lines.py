@@ -22,9 +22,17 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
+_QUOTED = '"(?:[^"]|"")*"'
+_MASK = '"q"'
+
+
 def split_fields(line: Column, sep: str = "|") -> Column:
-    """Raw field texts of a line (quotes kept): split on ``sep`` outside double quotes."""
-    return F.split(line, "\\" + sep + '(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
+    """Field texts of a line for checking: split on ``sep`` outside double quotes.
+
+    Quoted fields are first replaced by a placeholder (one linear pass), since a quoted
+    field is never checked; a plain split on the separator then counts the fields.
+    """
+    return F.split(F.regexp_replace(line, _QUOTED, _MASK), "\\" + sep, -1)
 
 
 def _is_quoted(token: Column) -> Column:
@@ -52,8 +60,10 @@ def field_ok(token: Column, data_type: T.DataType) -> Column:
 
 def check_lines(lines: DataFrame, schema: T.StructType, sep: str = "|", text_col: str = "line") -> DataFrame:
     """``lines`` with a ``reason`` column: NULL for an accepted line, else the rejection."""
-    fields = split_fields(F.col(text_col), sep)
-    checks = [field_ok(fields[i], f.dataType) for i, f in enumerate(schema.fields)]
+    # The split is its own projection, so it runs once per line, not once per check.
+    split = lines.withColumn("_fields__", split_fields(F.col(text_col), sep))
+    fields = F.col("_fields__")
+    checks = [field_ok(F.get(fields, i), f.dataType) for i, f in enumerate(schema.fields)]
     all_ok = checks[0]
     for c in checks[1:]:
         all_ok = all_ok & c
@@ -62,7 +72,7 @@ def check_lines(lines: DataFrame, schema: T.StructType, sep: str = "|", text_col
         .when(~all_ok, F.lit("bad_value"))
         .otherwise(F.lit(None).cast("string"))
     )
-    return lines.withColumn("reason", reason)
+    return split.withColumn("reason", reason).drop("_fields__")
 
 
 def typed_lines(lines: DataFrame, schema: T.StructType, sep: str = "|", text_col: str = "line") -> DataFrame:
