@@ -70,4 +70,5 @@ def test_feed_lines_read_back_exactly(spark, tmp_path):
     back = delimited.read_delimited(
         spark, str(folder), SCHEMA, multi_line=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
     )
-    assert_same_rows([tuple(r) for r in back.collect()], rows, "feed round trip")
+    # The float column holds 32-bit values, so the expected rows come from the DataFrame.
+    assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in df.collect()], "feed round trip")
