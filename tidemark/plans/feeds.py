@@ -7,8 +7,6 @@ repeated runs never collide and nothing existing is overwritten.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,13 +38,6 @@ READING_SCHEMA = T.StructType(
 )
 
 
-def scratch_database(spark: SparkSession, folder: str) -> str:
-    """A new database whose tables live below ``folder``."""
-    name = f"tm_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{folder}/{name}.db'")
-    return name
-
-
 # ----------------------------------------------------------------------------- raw lines
 
 
@@ -57,7 +48,7 @@ def quarantine_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
     schema = contract_schema(table(spark, root, "feed_contracts"), "reading")
     checked = lines.check_lines(lines.data_lines(table(spark, root, "feed_lines")), schema)
     folder = new_folder(spark, "quarantine")
-    db = scratch_database(spark, folder)
+    db = tables.new_database(spark, folder)
     checked = tables.stage_parquet(checked, f"{folder}/checked")
     accepted = lines.typed_lines(checked.where(F.col("reason").isNull()).drop("reason"), schema)
     accepted.write.format("parquet").option("path", f"{folder}/readings").saveAsTable(f"{db}.readings")
@@ -123,14 +114,14 @@ def _census_report(spark: SparkSession, root: str) -> DataFrame:
 def configured_count_report(spark: SparkSession, root: str) -> DataFrame:
     """The configured report appended once to ``<table>_agg`` (created with text columns)."""
     folder = new_folder(spark, "reports")
-    db = scratch_database(spark, folder)
+    db = tables.new_database(spark, folder)
     return tables.append_report(_census_report(spark, root), f"{db}.{CENSUS_REPORT[0]}_agg")
 
 
 def write_report_append(spark: SparkSession, root: str) -> DataFrame:
     """The configured report appended twice: every row appears twice."""
     folder = new_folder(spark, "reports")
-    db = scratch_database(spark, folder)
+    db = tables.new_database(spark, folder)
     target = f"{db}.{CENSUS_REPORT[0]}_agg"
     tables.append_report(_census_report(spark, root), target)
     return tables.append_report(_census_report(spark, root), target)
@@ -144,7 +135,7 @@ def survivor_report(spark: SparkSession, root: str, dimension: str) -> DataFrame
 def survival_reports(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
     """Survivors by sex and by class, each written over its report table; run twice."""
     folder = new_folder(spark, "reports")
-    db = scratch_database(spark, folder)
+    db = tables.new_database(spark, folder)
     targets = {"sex": f"{db}.survival_by_gender", "pclass": f"{db}.survival_by_pclass"}
     for _ in range(runs):
         for dimension, target in targets.items():

@@ -17,6 +17,8 @@ from tidemark.functions.columns import as_date, with_suffix
 from tidemark.operators import history as hist
 from tidemark.operators import scd2
 from tidemark.plans.tables import table
+from tidemark.sinks import tables
+from tidemark.workspace import new_folder
 
 KEY = "id"
 VALUES = ("name", "age", "address")
@@ -116,12 +118,21 @@ def union_all(spark: SparkSession, root: str, run_date=FIRST_RUN_DATE) -> DataFr
 # ----------------------------------------------------------------------------- batch checks
 
 
-def scd2_batch_validate(spark: SparkSession, root: str) -> DataFrame:
+def rejected_batch_rows(spark: SparkSession, root: str) -> DataFrame:
     """Delivered rows that cannot be merged, over all run dates."""
     rejected = scd2.rejected_rows(batch(spark, root), KEY, VALUES, FLAG, by=("run_date",))
     return rejected.select("file_name", "line_no", "run_date", *BATCH_COLUMNS, "reason")
 
 
+def scd2_batch_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered rows that cannot be merged, written to a new quarantine table (in a fresh
+    database below the session's shared folder), which is returned."""
+    folder = new_folder(spark, "quarantine", "person_batch")
+    target = f"{tables.new_database(spark, folder)}.person_batch_rejects"
+    tables.append_rows(rejected_batch_rows(spark, root), target, f"{folder}/person_batch_rejects")
+    return spark.table(target)
+
+
 def scd2_batch_collapse_copies(spark: SparkSession, root: str) -> DataFrame:
     """The mergeable batch of every run date."""
     return scd2.valid_batch(batch(spark, root), KEY, VALUES, FLAG, by=("run_date",))
@@ -164,4 +175,4 @@ def history_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_rejects_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Rejected delivered rows per run date and reason, for run monitoring."""
-    return scd2_batch_validate(spark, root).groupBy("run_date", "reason").agg(F.count(F.lit(1)).alias("n"))
+    return rejected_batch_rows(spark, root).groupBy("run_date", "reason").agg(F.count(F.lit(1)).alias("n"))

@@ -134,6 +134,13 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType, location
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet{where}")
 
 
+def new_database(spark: SparkSession, folder: str) -> str:
+    """Create a database with a fresh name whose tables live below ``folder``."""
+    name = f"tm_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{folder}/{name}.db'")
+    return name
+
+
 def append_rows(df: DataFrame, table: str, location: str | None = None) -> None:
     """Append ``df`` to ``table`` (created from ``df``'s schema when absent)."""
     create_table(df.sparkSession, table, df.schema, location)
