@@ -158,13 +158,14 @@ def test_both_merge_shapes_agree_on_the_feed(spark, root_small, strategy):
 def test_shuffle_shape_shuffles_the_open_slice_once(spark, root_small):
     from tidemark.plans import person
 
-    df = scd2.merge_cdc(person.current(spark, root_small), person.valid_day(spark, root_small), "id",
-                        person.FIRST_RUN_DATE, person.VALUES, strategy="shuffle")
+    current, valid = person.current(spark, root_small), person.valid_day(spark, root_small)
+    df = scd2.merge(current, valid, "id", person.FIRST_RUN_DATE, person.VALUES, strategy="shuffle", hot_key_rows=None)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("person_history.parquet") == 2  # keyed and NULL-key rows, one scan each
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
 
 
+
 def test_auto_shape_follows_the_measured_batch_size(spark):
     current = spark.createDataFrame(STORED, HISTORY_SCHEMA)
     valid = scd2.valid_batch(spark.createDataFrame([(2, "Michael", 32, "Panama", "u")], BATCH_SCHEMA), "id", VALUES)
@@ -173,3 +174,15 @@ def test_auto_shape_follows_the_measured_batch_size(spark):
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
     assert "Window" in large._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(rows(small), rows(large))
+
+
+def test_hot_keys_are_merged_apart_with_the_same_result(spark):
+    hot_stored = STORED + [(2, "Mike", 31, "Illinois", START, OPEN), (2, "Mick", 31, "Illinois", START, OPEN)]
+    current = spark.createDataFrame(hot_stored, HISTORY_SCHEMA)
+    raw = [(2, "Michael", 31, "Illinois", "u"), (3, "Fernando", 29, "Texas", "u"), (7, "Ida", 20, "Reno", "i")]
+    valid = scd2.valid_batch(spark.createDataFrame(raw, BATCH_SCHEMA), "id", VALUES)
+    assert [r.id for r in scd2.hot_keys(current, ["id"], 2).collect()] == [2]
+    split = scd2.merge(current, valid, "id", R, VALUES, strategy="shuffle", hot_key_rows=2)
+    plain = scd2.merge(current, valid, "id", R, VALUES, strategy="shuffle", hot_key_rows=None)
+    assert_same_rows(rows(split), rows(plain))
+    assert_same_rows(rows(split), rows(scd2.merge(current, valid, "id", R, VALUES, strategy="broadcast")))

@@ -164,6 +164,10 @@ def _matches(values: Sequence[str]) -> Column:
 # Batches whose measured size is at most this many bytes are broadcast to the open slice,
 # which is then scanned but never shuffled; larger batches take the single-shuffle plan.
 BROADCAST_BYTES = 64 * 1024 * 1024
+# In the single-shuffle plan, a key with more open rows than this is "hot": its rows skip
+# the shuffle and are merged against the broadcast batch rows of the hot keys. There are at
+# most (open rows / HOT_KEY_ROWS) hot keys, which bounds what is broadcast.
+HOT_KEY_ROWS = 1_000_000
 
 
 def size_metrics(batch: DataFrame) -> list[Column]:
@@ -194,6 +198,7 @@ def merge(
     delete_value: str = DELETE_MARKER,
     strategy: str = "auto",
     broadcast_bytes: int = BROADCAST_BYTES,
+    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Merge a *valid* batch into the current slice; returns the new current-slice rows
     (those still open and those closed on ``run_date``), in ``current``'s column order.
@@ -208,6 +213,9 @@ def merge(
       never shuffled. Right for daily deltas.
     * ``"shuffle"``: open rows and batch rows are unioned and shuffled once by key; windows
       over each key decide what every row becomes. Right for batches too big to broadcast.
+      Keys with more than ``hot_key_rows`` open rows (found from a seeded sample, see
+      :func:`hot_keys`) are split off and merged the broadcast way, so no task receives a
+      hot key's rows; ``None`` turns the split off.
     * ``"auto"`` (default): measures the batch (:func:`batch_bytes`, an action on the
       small side only) and broadcasts it when it is at most ``broadcast_bytes``.
     """
@@ -216,9 +224,43 @@ def merge(
     if strategy == "auto":
         strategy = "broadcast" if batch_bytes(batch) <= broadcast_bytes else "shuffle"
     if strategy == "shuffle":
-        return _merge_by_window(current, batch, keys, run_date, values, flag_col, delete_value)
+        if hot_key_rows is None:
+            return _merge_by_window(current, batch, keys, run_date, values, flag_col, delete_value)
+        hot = F.broadcast(hot_keys(current, keys, hot_key_rows))
+        cold = _merge_by_window(
+            current.join(hot, on=keys, how="left_anti"),
+            batch.join(hot, on=keys, how="left_anti"),
+            keys, run_date, values, flag_col, delete_value,
+        )
+        heavy = _merge_by_broadcast(
+            current.join(hot, on=keys, how="left_semi"),
+            batch.join(hot, on=keys, how="left_semi"),
+            keys, run_date, values, flag_col, delete_value,
+        )
+        return cold.unionByName(heavy)
     if strategy != "broadcast":
         raise ValueError(f"unknown merge strategy {strategy!r}")
+    return _merge_by_broadcast(current, batch, keys, run_date, values, flag_col, delete_value)
+
+
+def hot_keys(current: DataFrame, keys: Sequence[str], hot_key_rows: int, seed: int = 17) -> DataFrame:
+    """Keys that hold about ``hot_key_rows`` open rows or more, from a seeded sample.
+
+    The sample keeps about 100 rows per hot key, so the keys found number at most about
+    (open rows / hot_key_rows). A key found or missed here only changes how it is merged,
+    never the result, because each key goes wholly to one of the two merge shapes.
+    """
+    fraction = min(1.0, 100.0 / hot_key_rows)
+    threshold = hot_key_rows if fraction >= 1.0 else 0.5 * hot_key_rows * fraction
+    sampled = current.where(_no_null(keys)).select(*keys)
+    if fraction < 1.0:
+        sampled = sampled.sample(withReplacement=False, fraction=fraction, seed=seed)
+    counts = sampled.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows__"))
+    return counts.where(F.col("_rows__") > F.lit(threshold)).select(*keys)
+
+
+def _merge_by_broadcast(current, batch, keys, run_date, values, flag_col, delete_value) -> DataFrame:
+    """The merge with the batch broadcast: the open slice is scanned, never shuffled."""
     small = F.broadcast(batch)
     r = F.lit(as_date(run_date))
     aligned = _aligned(current, small, keys, values, flag_col, delete_value)
@@ -309,7 +351,9 @@ def new_versions(
     values = list(values) if values is not None else [c for c in current.columns if c not in (*keys, START_COL, END_COL)]
     if aligned is None:
         aligned = _aligned(current, batch, keys, values, flag_col, delete_value)
-    matched = aligned.where(_matches(values)).select(*keys)
+    # Keys with a matching open row, combined map-side: a key with many matching rows
+    # reaches the anti join as one row per task, not as all of its rows.
+    matched = aligned.where(_matches(values)).select(*keys).distinct()
     sent = batch.where(~is_marker(F.col(flag_col), delete_value)) if flag_col else batch
     opened = sent.join(matched, on=keys, how="left_anti")
     r = F.lit(as_date(run_date))
