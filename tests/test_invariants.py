@@ -67,12 +67,14 @@ def spark_day(spark, history, batch, day, flagged, strategy="auto"):
     raw = spark.createDataFrame(batch, BATCH)
     valid = scd2.valid_batch(raw, "id", VALUES, "flag" if flagged else None)
     current = scd2.current_rows(hist)
-    merged = scd2.merge(current, valid, "id", day, VALUES, "flag" if flagged else None, strategy=strategy)
+    # "hot" is the keyed-shuffle shape with every key that has an open row split off as hot.
+    shape, hot = ("shuffle", 0) if strategy == "hot" else (strategy, scd2.HOT_KEY_ROWS)
+    merged = scd2.merge(current, valid, "id", day, VALUES, "flag" if flagged else None, strategy=shape, hot_key_rows=hot)
     closed = [h for h in history if h[5] != OPEN_END]
     return closed + [tuple(r) for r in merged.collect()]
 
 
-@pytest.mark.parametrize("strategy", ["broadcast", "shuffle"])
+@pytest.mark.parametrize("strategy", ["broadcast", "shuffle", "hot"])
 @pytest.mark.parametrize("seed,flagged", [(1, True), (2, False), (3, True)])
 def test_random_days_match_the_model(spark, seed, flagged, strategy):
     rng = random.Random(seed)

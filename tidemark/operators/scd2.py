@@ -250,7 +250,7 @@ def hot_keys(current: DataFrame, keys: Sequence[str], hot_key_rows: int, seed: i
     (open rows / hot_key_rows). A key found or missed here only changes how it is merged,
     never the result, because each key goes wholly to one of the two merge shapes.
     """
-    fraction = min(1.0, 100.0 / hot_key_rows)
+    fraction = 1.0 if hot_key_rows <= 100 else 100.0 / hot_key_rows
     threshold = hot_key_rows if fraction >= 1.0 else 0.5 * hot_key_rows * fraction
     sampled = current.where(_no_null(keys)).select(*keys)
     if fraction < 1.0:
