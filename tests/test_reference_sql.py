@@ -34,6 +34,7 @@ QUERIES = {
     "history_versions_per_key": person.history_versions_per_key,
     "history_gaps": person.history_gaps,
     "batch_rejects_per_day": person.batch_rejects_per_day,
+    "history_changes_between_days": person.history_changes_between_days,
     "count_by_group": reports.count_by_group,
     "readings_count_by_station": reports.readings_count_by_station,
     "filter_equals": reports.filter_equals,

@@ -176,3 +176,8 @@ def history_gaps(spark: SparkSession, root: str) -> DataFrame:
 def batch_rejects_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Rejected delivered rows per run date and reason, for run monitoring."""
     return rejected_batch_rows(spark, root).groupBy("run_date", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
+def history_changes_between_days(spark: SparkSession, root: str, first=AS_OF_DAY, second="2023-12-31") -> DataFrame:
+    """Keys whose valid person versions differ between two days."""
+    return hist.changes_between(history(spark, root), first, second, KEY)
