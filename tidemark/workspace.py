@@ -25,7 +25,6 @@ def shared_root(spark: SparkSession) -> str:
     key = id(spark.sparkContext)
     if key not in _LOCAL_DIRS:
         _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set("spark.checkpoint.dir", _LOCAL_DIRS[key])
     return _LOCAL_DIRS[key]
 
 
