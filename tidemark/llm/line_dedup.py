@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.components import filter_bits, filter_places
 from tidemark.llm.tables import read, stored
 
 EDITS = 2
@@ -28,8 +29,6 @@ NEAR_FROM = 30
 COMMON_IN = 10
 #: A document that would lose a larger share is itself a copy, which is for document dedup.
 MOST_REMOVED = 0.5
-#: Bits of the filter that the probes pass first. Its size is fixed; a fuller one only filters less.
-FILTER_BITS = 2**24
 
 
 def within(a: bytes, b: bytes, k: int) -> bool:
@@ -89,10 +88,6 @@ def probe_places(size: int) -> list[tuple[int, int, int, int]]:
     return out
 
 
-def _filter(keys: np.ndarray) -> np.ndarray:
-    return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - (FILTER_BITS.bit_length() - 1))
-
-
 def dedup_lines(docs: DataFrame, common_in: int = COMMON_IN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated lines cut from the text, and ``n_lines`` and ``n_removed`` added.
 
@@ -116,7 +111,7 @@ def dedup_lines(docs: DataFrame, common_in: int = COMMON_IN, id_col: str = "doc_
         return pd.Series([index_keys(line.encode()) for line in column], dtype=object)
 
     index = stored(common.select("print", F.explode(keys_of("common")).alias("key")), "line_segments")
-    bits = spark.sparkContext.broadcast(_filter_bits(index))
+    bits = spark.sparkContext.broadcast(filter_bits(index.select("key")))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places: dict[int, list] = {}
@@ -139,7 +134,7 @@ def dedup_lines(docs: DataFrame, common_in: int = COMMON_IN, id_col: str = "doc_
                         keys += own
                         found.append(line)
                 every = np.array(keys, dtype=np.int64)
-                hits = np.flatnonzero(passing[_filter(every)]) if len(every) else np.zeros(0, dtype=np.int64)
+                hits = np.flatnonzero(passing[filter_places(every)]) if len(every) else np.zeros(0, dtype=np.int64)
                 of = np.repeat(np.arange(len(rows)), sizes)[hits] if len(hits) else hits
                 ids = part.column(0).take(pa.array(np.array(rows, dtype=np.int64)[of]))
                 number = pa.array(np.array(numbers, dtype=np.int32)[of])
@@ -167,21 +162,6 @@ def dedup_lines(docs: DataFrame, common_in: int = COMMON_IN, id_col: str = "doc_
     return whole.select(*keep, "__cut.n_lines", "__cut.n_removed")
 
 
-def _filter_bits(index: DataFrame) -> np.ndarray:
-    """A bit for each place that an indexed key hashes to, packed; gathered in 64 KB pieces at most
-    ``FILTER_BITS / 8`` bytes in all."""
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = np.unique(_filter(batch.column(0).to_numpy()))
-            yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array(np.left_shift(np.uint64(1), at & np.uint64(63)).view(np.int64))], names=["word", "bits"])
-
-    words = index.select("key").mapInArrow(places, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
-    full = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
-    full[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    return np.packbits(np.unpackbits(full.view(np.uint8), bitorder="little"))
-
-
 def _cut(text: str | None, marks) -> tuple[str | None, int, int]:
     if text is None:
         return None, 0, 0
