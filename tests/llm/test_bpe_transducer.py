@@ -14,7 +14,9 @@ def ranks():
         return bpe.parse_ranks(f.read())
 
 
-def test_ids_match_the_tiktoken_library(ranks):
+@pytest.mark.parametrize("kept_steps", [bpe.CACHED_STEPS, 300])
+def test_ids_match_the_tiktoken_library(ranks, kept_steps, monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_STEPS", kept_steps)
     random.seed(4)
     other = tiktoken.Encoding("test", pat_str=bpe.SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
     pieces = bpe.Pieces(bpe.Transducer(ranks))

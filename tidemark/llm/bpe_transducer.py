@@ -4,7 +4,7 @@ A sequence of tokens is the BPE encoding of its bytes exactly if every token enc
 and no merge crosses the border of two neighbours. So the merges compile into a machine that
 reads bytes and guesses token borders: a guess dies when its border does not hold or its open
 bytes begin no token. One state of the determinised machine is the set of live guesses, built
-when first reached. Tokens on which all guesses agree are emitted at once, after a lookahead of
+when first reached until its table is full; beyond it the guesses are followed one by one. Tokens on which all guesses agree are emitted at once, after a lookahead of
 no more than the longest token, so a run of any length without white space takes linear time.
 
 Decoding is streaming: ids come in chunks and an incremental UTF-8 decoder carries an
@@ -18,7 +18,7 @@ import codecs
 import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pandas as pd
 import regex
@@ -30,9 +30,9 @@ from tidemark.llm.tables import read
 
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-#: Entries after which a worker's tables start afresh; they are caches, so results stay the same.
-CACHED_PIECES = 600_000
-CACHED_STEPS = 300_000
+#: Entries that a worker keeps of what it has worked out; results are the same without.
+CACHED_PIECES = 250_000
+CACHED_STEPS = 50_000
 DECODED_AT_ONCE = 65_536
 
 # A guess: the tokens not yet emitted, after the last one that was (-1 at the start), and the
@@ -66,9 +66,12 @@ class Transducer:
                     self.inner.append(False)
                 node = child
             self.token_at[node] = rank
-        self.steps: dict[tuple[State, int], tuple[State, tuple[int, ...]]] = {}
+        self.states: list[State] = [START]
+        self.numbers: dict[State, int] = {START: 0}
+        #: State * 256 + byte -> next state and the tokens that are then certain.
+        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
         self.halves = lru_cache(None)(self._halves)
-        self.holds = lru_cache(CACHED_STEPS)(self._holds)
+        self.holds = lru_cache(CACHED_PIECES)(self._holds)
 
     def _halves(self, token: int) -> tuple[int, int]:
         """The two tokens whose merge made ``token``; a single byte is its own halves."""
@@ -96,11 +99,11 @@ class Transducer:
             else:
                 undone, right = right + 1, self.halves(right)[0]
 
-    def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """The next state after ``byte`` and the tokens that are then certain."""
-        guesses = []
-        for waiting, node in state:
-            node = self.children.get(node * 256 + byte)
+    def _step(self, key: int) -> tuple[int, tuple[int, ...]]:
+        """Work out the step from state ``key // 256`` on byte ``key % 256``, and keep it."""
+        guesses: list[Guess] = []
+        for waiting, node in self.states[key // 256]:
+            node = self.children.get(node * 256 + key % 256)
             if node is None:
                 continue
             if self.inner[node]:
@@ -111,25 +114,53 @@ class Transducer:
         first, agreed = guesses[0][0], 0
         while all(waiting[agreed + 1 : agreed + 2] == first[agreed + 1 : agreed + 2] != () for waiting, _ in guesses):
             agreed += 1
-        if agreed:
-            guesses = [(waiting[agreed:], node) for waiting, node in guesses]
-        return tuple(guesses), first[1 : agreed + 1]
+        state = tuple((waiting[agreed:], node) for waiting, node in guesses)
+        number = self.numbers.setdefault(state, len(self.states))
+        if number == len(self.states):
+            self.states.append(state)
+        self.steps[key] = found = number, first[1 : agreed + 1]
+        return found
+
+    def _finish(self, state: State, rest: bytes) -> list[int]:
+        """Follow the guesses themselves through bytes whose steps are not kept."""
+        # Waiting tokens as links to the one before, which guesses share.
+        guesses = [(reduce(lambda before, token: (before, token), waiting, None), node) for waiting, node in state]
+        children, inner, token_at = self.children, self.inner, self.token_at
+        for byte in rest:
+            live, whole = [], None
+            for chain, node in guesses:
+                node = children.get(node * 256 + byte)
+                if node is None:
+                    continue
+                if inner[node]:
+                    live.append((chain, node))
+                # One guess alone is whole after any byte.
+                if whole is None and (token := token_at[node]) >= 0 and (chain[1] < 0 or self.holds(chain[1], token)):
+                    whole = (chain, token)
+            live.append((whole, 0))
+            guesses = live
+        chain, out = next(chain for chain, node in guesses if not node), []
+        while chain[0] is not None:
+            out.append(chain[1])
+            chain = chain[0]
+        return out[::-1]
 
     def encode(self, piece: bytes) -> list[int]:
         """Ids of one piece. A piece that is a token by itself is always that token."""
         if piece in self.ranks:
             return [self.ranks[piece]]
         out: list[int] = []
-        state = START
-        for byte in piece:
-            known = self.steps.get((state, byte))
+        state = 0
+        for i, byte in enumerate(piece):
+            known = self.steps.get(state * 256 + byte)
             if known is None:
                 if len(self.steps) >= CACHED_STEPS:
-                    self.steps.clear()
-                known = self.steps[state, byte] = self.step(state, byte)
+                    return out + self._finish(self.states[state], piece[i:])
+                known = self._step(state * 256 + byte)
             state, certain = known
-            out += certain
-        return out + [t for waiting, node in state if not node for t in waiting[1:]]
+            if certain:
+                out += certain
+        return out + self._finish(self.states[state], b"")
 
 
 class Pieces(dict):
@@ -140,10 +171,8 @@ class Pieces(dict):
         self.transducer = transducer
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        packed = b"".join(i.to_bytes(4, "little") for i in self.transducer.encode(piece.encode()))
-        if len(piece) <= 64:
+        packed = array("I", self.transducer.encode(piece.encode())).tobytes()
+        if len(self) < CACHED_PIECES and len(piece) <= 64:
             self[piece] = packed
         return packed
 
