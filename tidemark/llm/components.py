@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import stored
 
 #: Bits of a key filter. Its size is fixed, whatever the data; a fuller one only filters less.
-FILTER_BITS = 2**24
+FILTER_BITS = 2**26
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -40,21 +40,27 @@ def components(links: DataFrame) -> DataFrame:
     return stored(found, "components")
 
 
-def filter_places(keys: np.ndarray) -> np.ndarray:
+def _places(keys: np.ndarray) -> np.ndarray:
     """The bit of the filter that each 64-bit key hashes to."""
     return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - (FILTER_BITS.bit_length() - 1))
 
 
+def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key passes the filter: always if it was put in, rarely otherwise."""
+    at = _places(keys)
+    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
 def filter_bits(keys: DataFrame) -> np.ndarray:
-    """A filter that passes every key in the single column of ``keys``, as packed bits (2 MB)."""
+    """A filter that passes every key in the single column of ``keys``, as packed bits (8 MB)."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = np.unique(filter_places(batch.column(0).to_numpy()))
+            at = np.unique(_places(batch.column(0).to_numpy()))
             bits = np.left_shift(np.uint64(1), at & np.uint64(63)).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array(bits)], names=["word", "bits"])
 
     words = keys.mapInArrow(places, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
     full = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
     full[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    return np.packbits(np.unpackbits(full.view(np.uint8), bitorder="little"))
+    return full

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import filter_bits, filter_places
+from tidemark.llm.components import filter_bits, passes
 from tidemark.llm.tables import read, stored
 
 EDITS = 2
@@ -115,7 +115,6 @@ def dedup_lines(docs: DataFrame, common_in: int = COMMON_IN, id_col: str = "doc_
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places: dict[int, list] = {}
-        passing = np.unpackbits(bits.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
@@ -134,7 +133,7 @@ def dedup_lines(docs: DataFrame, common_in: int = COMMON_IN, id_col: str = "doc_
                         keys += own
                         found.append(line)
                 every = np.array(keys, dtype=np.int64)
-                hits = np.flatnonzero(passing[filter_places(every)]) if len(every) else np.zeros(0, dtype=np.int64)
+                hits = np.flatnonzero(passes(bits.value, every))
                 of = np.repeat(np.arange(len(rows)), sizes)[hits] if len(hits) else hits
                 ids = part.column(0).take(pa.array(np.array(rows, dtype=np.int64)[of]))
                 number = pa.array(np.array(numbers, dtype=np.int32)[of])

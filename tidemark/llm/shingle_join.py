@@ -22,19 +22,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import components, filter_bits, filter_places
+from tidemark.llm.components import components, filter_bits, passes
 from tidemark.llm.tables import read, stored
 
 WORDS = 5
 #: Two documents are near if 100 * intersection >= PERCENT * union.
 PERCENT = 80
-SKETCH = 2**20
-SKETCH_BLOCK = 2**14
+SKETCH = 2**22
+SKETCH_BLOCK = 2**16
 SHORT_LIST = 12
 HUBS = 8
 CACHED_WORDS = 500_000
@@ -71,29 +72,32 @@ def prefix_length(n: int) -> int:
 
 
 def _sketch(texts: DataFrame) -> np.ndarray:
-    """How many documents hold the shingles of each of ``SKETCH`` hash cells (4 MB for any data)."""
+    """How many documents hold the shingles of each of ``SKETCH`` hash cells (8 MB for any data).
+
+    Counts stop at 255 for each task and at 65,535 in all, where order no longer matters.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SKETCH, dtype=np.int64)
+        total = np.zeros(SKETCH, dtype=np.int32)
         for batch in batches:
             for value in batch.column(0):
                 np.add.at(total, (shingles(value.as_py()) % np.uint64(SKETCH)).astype(np.int64), 1)
         blocks = total.reshape(-1, SKETCH_BLOCK)
         lane = TaskContext.get().partitionId() // 256
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([lane] * len(blocks), pa.int32()), pa.array([b.tobytes() for b in blocks.astype(np.uint32)], pa.binary())], names=["block", "lane", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([lane] * len(blocks), pa.int32()), pa.array([b.tobytes() for b in np.minimum(blocks, 255).astype(np.uint16)], pa.binary())], names=["block", "lane", "counts"])
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(SKETCH_BLOCK, dtype=np.uint64)
         for counts in rows["counts"]:
-            total += np.frombuffer(counts, dtype=np.uint32)
-        total = np.minimum(total, 2**32 - 1).astype(np.uint32)
+            total += np.frombuffer(counts, dtype=np.uint16)
+        total = np.minimum(total, 65_535).astype(np.uint16)
         return pd.DataFrame({"block": rows["block"][:1], "lane": rows["lane"][:1], "counts": [total.tobytes()]})
 
     kind = "block int, lane int, counts binary"
     parts = texts.mapInArrow(count, kind).groupBy("block", "lane").applyInPandas(add, kind).groupBy("block").applyInPandas(add, kind)
-    full = np.zeros((SKETCH // SKETCH_BLOCK, SKETCH_BLOCK), dtype=np.uint32)
+    full = np.zeros((SKETCH // SKETCH_BLOCK, SKETCH_BLOCK), dtype=np.uint16)
     for row in parts.toLocalIterator():
-        full[row["block"]] = np.frombuffer(row["counts"], dtype=np.uint32)
+        full[row["block"]] = np.frombuffer(row["counts"], dtype=np.uint16)
     return full.reshape(-1)
 
 
@@ -145,9 +149,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _lists(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """``list``, ``node`` and ``n``: sets that share a shingle of their prefixes, each membership once."""
-    groups = rows.where("n > 0").groupBy("group").agg(F.min("keys").alias("keys"))
-    sent = groups.select("group", F.explode("keys").alias("key"))
-    shared = sent.groupBy("key").count().where("count > 1").select("key")
+    keys = rows.select(F.explode("keys").alias("key"))
+    shared = stored(keys.groupBy("key").count().where("count > 1").select("key"), "shared_shingles")
+    bits = rows.sparkSession.sparkContext.broadcast(filter_bits(shared))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            keys, of = lists.flatten(), pc.list_parent_indices(lists)
+            kept = pa.array(passes(bits.value, keys.to_numpy(zero_copy_only=False)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(of.filter(kept)), keys.filter(kept)], names=["group", "key"])
+
+    # Copies of a prefix are combined before they cross the network.
+    sent = rows.select("group", "keys").mapInArrow(send, "group binary, key long").distinct()
     members = sets.select("group", "node", "n")
     lists = sent.join(shared, "key").join(members, "group").select(F.struct("key", F.lit(None).cast("binary").alias("group")).alias("list"), "node", "n")
     # Members of one group share all of their prefix.
@@ -156,19 +170,27 @@ def _lists(rows: DataFrame, sets: DataFrame) -> DataFrame:
     lists = stored(lists.union(within), "shingle_lists")
     mark = F.struct(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y"))
     chosen = lists.groupBy("list").agg(mark.alias("mark")).groupBy("mark").agg(F.min("list").alias("list"))
-    return stored(lists.join(chosen.select("list", "mark.size"), "list"), "distinct_lists")
+    return stored(lists.join(chosen.where("mark.size > 1").select("list", "mark.size"), "list"), "distinct_lists")
 
 
 def _links(spark: SparkSession, texts: DataFrame, sets: DataFrame, lists: DataFrame) -> DataFrame:
     """Verified links, enough to connect all that any link connects."""
-    wanted = sets.join(lists.select("node").distinct(), "node").select("node", "set", "print")
-    wanted = stored(wanted, "compared_sets")
+    ranked = lists.withColumn("rank", F.xxhash64("node"))
+    short, long = ranked.where(F.col("size") <= SHORT_LIST), ranked.where(F.col("size") > SHORT_LIST)
+    # Lists with nearly the same members choose nearly the same few to compare with.
+    hubs = long.groupBy("list", F.pmod("rank", F.lit(HUBS))).agg(F.min(F.struct("rank", "node", "n")).alias("h")).select("list", "h.*")
+    side = lambda rows: rows.select("list", F.col("node").alias("b"), F.col("n").alias("m"))
+    first = short.withColumnRenamed("node", "a").join(side(short), "list").where("a < b").select("a", "b", "n", "m")
+    first = first.union(long.withColumnRenamed("node", "a").join(side(hubs), "list").select("a", "b", "n", "m"))
+    first = stored(_candidates(first), "first_pairs")
+
+    wanted = first.select("a").union(first.select("b")).union(long.select("node")).toDF("node").distinct()
+    wanted = stored(sets.join(wanted, "node").select("node", "set", "print"), "compared_sets")
     bits = spark.sparkContext.broadcast(filter_bits(wanted.select("print")))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passing = np.unpackbits(bits.value)
         for batch in batches:
-            part = batch.filter(pa.array(passing[filter_places(batch.column(0).to_numpy())] == 1))
+            part = batch.filter(pa.array(passes(bits.value, batch.column(0).to_numpy())))
             for start in range(0, part.num_rows, 512):
                 own = [shingles(v.as_py()).tobytes() for v in part.column(1).slice(start, 512)]
                 yield pa.RecordBatch.from_arrays([part.column(0).slice(start, 512), pa.array(own, pa.binary())], names=["print", "shingles"])
@@ -188,18 +210,9 @@ def _links(spark: SparkSession, texts: DataFrame, sets: DataFrame, lists: DataFr
         return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.where(f"100 * least(n, m) >= {PERCENT} * greatest(n, m)")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
         pairs = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
         return pairs.where(near("x", "y")).select("a", "b")
 
-    ranked = lists.withColumn("rank", F.xxhash64("node"))
-    short, long = ranked.where(F.col("size") <= SHORT_LIST), ranked.where(F.col("size") > SHORT_LIST)
-    # Lists with nearly the same members choose nearly the same few to compare with.
-    hubs = long.groupBy("list", F.pmod("rank", F.lit(HUBS))).agg(F.min(F.struct("rank", "node", "n")).alias("h")).select("list", "h.*")
-    side = lambda rows: rows.select("list", F.col("node").alias("b"), F.col("n").alias("m"))
-    first = short.withColumnRenamed("node", "a").join(side(short), "list").where("a < b").select("a", "b", "n", "m")
-    first = first.union(long.withColumnRenamed("node", "a").join(side(hubs), "list").select("a", "b", "n", "m"))
     links = stored(verified(first), "first_links")
     if long.isEmpty():
         return links
@@ -210,7 +223,13 @@ def _links(spark: SparkSession, texts: DataFrame, sets: DataFrame, lists: DataFr
     placed = stored(placed.join(main, "list"), "placed_lists")
     apart = placed.where("component <> main").select("list", F.col("node").alias("a"), "n", F.col("component").alias("own"))
     other = placed.select("list", F.col("node").alias("b"), F.col("n").alias("m"), "component")
-    return links.union(verified(apart.join(other, "list").where("own <> component").select("a", "b", "n", "m")))
+    return links.union(verified(_candidates(apart.join(other, "list").where("own <> component"))))
+
+
+def _candidates(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs whose set sizes ``n`` and ``m`` allow enough in common."""
+    pairs = pairs.where(f"a <> b and 100 * least(n, m) >= {PERCENT} * greatest(n, m)")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
