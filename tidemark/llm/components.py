@@ -60,7 +60,7 @@ def filter_bits(keys: DataFrame) -> np.ndarray:
             bits = np.left_shift(np.uint64(1), at & np.uint64(63)).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array(bits)], names=["word", "bits"])
 
-    words = keys.mapInArrow(places, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
+    words = keys.mapInArrow(places, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     full = np.zeros(FILTER_BITS // 64, dtype=np.uint64)
-    full[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    full[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return full

@@ -134,18 +134,18 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
                     a, b = np.maximum(low, 0), np.minimum(high, n)
                     around = hashes.of(a, b) ^ ((a - low) * 64 + (high - b)).astype(U64)
                     ids = [pa.array(np.full(len(first), batch.column(c)[i].as_py())) for c in (0, 1)]
-                    numbers = [pa.array(v + offset) for v in (begin, end, a, b)]
+                    numbers = [pa.array(v + offset) for v in (begin, end)]
                     hashed = [pa.array(h.view(np.int64)) for h in (core, around)]
-                    yield pa.RecordBatch.from_arrays([*ids, *numbers, *hashed], names=["x", "y", "begin", "end", "a", "b", "core", "around"])
+                    yield pa.RecordBatch.from_arrays([*ids, *numbers, *hashed], names=["x", "y", "begin", "end", "core", "around"])
 
-    kind = "x long, y long, begin long, end long, a long, b long, core long, around long"
+    kind = "x long, y long, begin long, end long, core long, around long"
     found = stored(texts.mapInArrow(cells, kind), "repeat_cells")
-    classes = found.groupBy("core", "around").agg(F.count("*").alias("n"), F.min(F.struct("x", "y", "a", "b", "begin", "end")).alias("one"))
+    classes = found.groupBy("core", "around").agg(F.count("*").alias("n"), F.min(F.struct("x", "y", "begin", "end")).alias("one"))
     classes = stored(classes, "cell_contents")
     whole = found.join(classes.where("n > 1").select("core", "around"), ["core", "around"]).select("x", "y", "begin", "end")
     unsure = classes.groupBy("core").count().where("count > 1").select("core")
     tested = classes.join(unsure, "core").select("one.*", (F.col("n") == 1).alias("open"))
-    tested = tested.groupBy("x", "y").agg(F.collect_list(F.struct("a", "b", "begin", "end", "open")).alias("cells"))
+    tested = tested.groupBy("x", "y").agg(F.collect_list(F.struct("begin", "end", "open")).alias("cells"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,18 +153,17 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 data = np.frombuffer(text.as_py().encode(), dtype=np.uint8)
                 at, hashed, opened = [], [], []
                 for cell in own.as_py():
-                    start = np.arange(cell["b"] - cell["a"] - LENGTH + 1)
-                    hashed.append(Hashes(data[cell["a"] : cell["b"]]).of(start, start + LENGTH))
-                    at.append(start + cell["a"])
-                    opened.append((at[-1] >= cell["begin"]) & (at[-1] <= cell["end"]) & cell["open"])
+                    # Cells of equal content hold the same windows, as each belongs to one anchor.
+                    start = np.arange(cell["end"] - cell["begin"] + 1)
+                    hashed.append(Hashes(data[cell["begin"] : cell["end"] + LENGTH]).of(start, start + LENGTH))
+                    at.append(start + cell["begin"])
+                    opened.append(np.full(len(start), cell["open"]))
                 at = np.concatenate(at)
                 ids = [pa.array(np.full(len(at), v.as_py())) for v in (x, y)]
                 yield pa.RecordBatch.from_arrays([*ids, pa.array(at), pa.array(np.concatenate(hashed).view(np.int64)), pa.array(np.concatenate(opened))], names=["x", "y", "at", "h", "open"])
 
     near_ends = stored(texts.join(tested, ["x", "y"]).mapInArrow(windows, "x long, y long, at long, h long, open boolean"), "end_windows")
-    # A text may offer the same window from two cells.
-    places = near_ends.select("x", "y", "at", "h").distinct()
-    again = places.groupBy("h").count().where("count > 1").select("h")
+    again = near_ends.groupBy("h").count().where("count > 1").select("h")
     single = near_ends.where("open").join(again, "h").select("x", "y", F.col("at").alias("begin"), F.col("at").alias("end"))
     spans = whole.union(single).distinct().groupBy("x", "y").agg(F.collect_list(F.struct("begin", "end")).alias("__spans"))
 
