@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tests.compare import assert_same_rows
 from tidemark.functions.columns import OPEN_END
 from tidemark.plans import loads
+from tidemark.sinks import tables
 
 PERSON = T.StructType(
     [
@@ -155,3 +156,56 @@ def test_rewrite_publish_matches_repointed_publish(spark, tmp_path):
         results.append(rows(spark.table(name)))
     assert_same_rows(results[0], results[1])
     assert_same_rows(results[0], staged_rows + [stored[1]])
+
+
+def _small_feed(spark, tmp_path):
+    """A landing folder with one file, and an empty history, all made up for the test."""
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.psv").write_text("id|name|flag\n1|Ada|i\n2|Bo|i\n|Nobody|i\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("flag", T.StringType())])
+    db = tables.new_database(spark, f"{tmp_path}/db")
+    history = loads.HistoryTable(f"{db}.h", f"{tmp_path}/h", f"{tmp_path}/staging", f"{db}.q", f"{tmp_path}/q")
+    return loads.Landing(str(folder), schema, f"{tmp_path}/checkpoint"), history, folder
+
+
+def test_old_files_are_taken(spark, tmp_path):
+    landing, _, folder = _small_feed(spark, tmp_path)
+    (folder / "b.psv").write_text("id|name|flag\n3|Cy|i\n")
+    os.utime(folder / "b.psv", (1_500_000_000, 1_500_000_000))
+    db = tables.new_database(spark, f"{tmp_path}/full")
+    loads.load_full_refresh(spark, landing, f"{db}.t", f"{tmp_path}/t")
+    assert spark.table(f"{db}.t").count() == 4
+
+
+@pytest.mark.parametrize("step", ["append_rows", "stage_partitions", "publish_history_partitions"])
+def test_interrupted_merge_ends_as_if_it_never_stopped(spark, tmp_path, monkeypatch, step):
+    landing, history, folder = _small_feed(spark, tmp_path)
+    loads.load_scd2(spark, landing, history, "2024-03-01")
+    (folder / "b.psv").write_text("id|name|flag\n1|Ada B.|u\n2||d\n|Nobody|i\n")
+    real = getattr(tables, step)
+
+    def stop_after(*args, **kwargs):
+        real(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(tables, step, stop_after)
+        with pytest.raises(Exception, match="stopped"):
+            loads.load_scd2(spark, landing, history, "2024-03-02")
+    loads.load_scd2(spark, landing, history, "2024-03-02")
+    found = sorted((r.id, r.name, str(r.start_date__), str(r.end_date__)) for r in spark.table(history.name).collect())
+    assert found == [
+        (1, "Ada", "2024-03-01", "2024-03-02"),
+        (1, "Ada B.", "2024-03-02", "9999-12-31"),
+        (2, "Bo", "2024-03-01", "2024-03-02"),
+    ]
+    assert spark.table(history.quarantine).count() == 2
+
+
+def test_unreadable_staging_leaves_the_table(spark, tmp_path):
+    landing, history, _ = _small_feed(spark, tmp_path)
+    loads.load_scd2(spark, landing, history, "2024-03-01")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        tables.publish_history_partitions(spark, history.name, f"{tmp_path}/nothing", "2024-03-01")
+    assert spark.table(history.name).count() == 2

@@ -1,4 +1,4 @@
-"""Golden cases of the SCD2 merge on a five-row person history (names made up for the test)."""
+"""Golden cases of the SCD2 merge on a five-row person history (the people are made up for the test)."""
 
 from __future__ import annotations
 
@@ -11,18 +11,18 @@ from tidemark.operators import scd2
 
 D = dt.date
 OPEN = D(9999, 12, 31)
-R = D(2020, 1, 11)
-START = D(2020, 1, 10)
+R = D(2023, 6, 11)
+START = D(2023, 6, 10)
 HISTORY_SCHEMA = "id int, name string, age int, address string, start_date__ date, end_date__ date"
 BATCH_SCHEMA = "id int, name string, age int, address string, flag string"
 VALUES = ["name", "age", "address"]
 
 STORED = [
-    (1, "Sarah", 29, "California", START, OPEN),
-    (2, "Michael", 31, "Illinois", START, OPEN),
-    (3, "Fernando", 28, "Texas", START, OPEN),
-    (4, "Alexander", 35, "California", START, OPEN),
-    (5, "Lincoln", 40, "Texas", START, OPEN),
+    (1, "Imke Visser", 52, "3 Mill Lane", START, OPEN),
+    (2, "Tarek Lund", 44, "18 Harbour Road", START, OPEN),
+    (3, "Noor Palmer", 19, "7 Elm Court", START, OPEN),
+    (4, "Bela Quist", 63, "40 Station Street", START, OPEN),
+    (5, "Juno Farrow", 27, "9 Quay Steps", START, OPEN),
 ]
 
 
@@ -42,29 +42,29 @@ def rows(df):
 
 def test_flagged_merge_of_the_example_batch(spark):
     batch = [
-        (1, "Sarah", 29, "California", "u"),
-        (2, "Michael", 32, "Panama", "u"),
-        (3, "Fernando", 28, "Texas", "d"),
-        (4, "Alexander", 35, None, "u"),
+        (1, "Imke Visser", 52, "3 Mill Lane", "u"),
+        (2, "Tarek Lund", 45, "2 New Wharf", "u"),
+        (3, "Noor Palmer", 19, "7 Elm Court", "d"),
+        (4, "Bela Quist", 63, None, "u"),
         (6, "Robin", 27, "Ohio", "i"),
     ]
     expected = [
-        (1, "Sarah", 29, "California", START, OPEN),
-        (2, "Michael", 31, "Illinois", START, R),
-        (2, "Michael", 32, "Panama", R, OPEN),
-        (3, "Fernando", 28, "Texas", START, R),
-        (4, "Alexander", 35, "California", START, R),
-        (4, "Alexander", 35, None, R, OPEN),
-        (5, "Lincoln", 40, "Texas", START, OPEN),
+        (1, "Imke Visser", 52, "3 Mill Lane", START, OPEN),
+        (2, "Tarek Lund", 44, "18 Harbour Road", START, R),
+        (2, "Tarek Lund", 45, "2 New Wharf", R, OPEN),
+        (3, "Noor Palmer", 19, "7 Elm Court", START, R),
+        (4, "Bela Quist", 63, "40 Station Street", START, R),
+        (4, "Bela Quist", 63, None, R, OPEN),
+        (5, "Juno Farrow", 27, "9 Quay Steps", START, OPEN),
         (6, "Robin", 27, "Ohio", R, OPEN),
     ]
     assert_same_rows(rows(merged(spark, batch)), expected)
-    unflagged = [r if r[0] != 3 else (3, "Fernando", 28, "Texas", START, OPEN) for r in expected]
+    unflagged = [r if r[0] != 3 else (3, "Noor Palmer", 19, "7 Elm Court", START, OPEN) for r in expected]
     assert_same_rows(rows(merged(spark, batch, flagged=False)), unflagged)
 
 
 def test_steps_reassemble_into_the_merge(spark):
-    batch = [(2, "Michael", 32, "Panama", "u"), (3, None, None, None, "d"), (6, "Robin", 27, "Ohio", "i")]
+    batch = [(2, "Tarek Lund", 45, "2 New Wharf", "u"), (3, None, None, None, "d"), (6, "Robin", 27, "Ohio", "i")]
     current = spark.createDataFrame(STORED, HISTORY_SCHEMA)
     valid = scd2.valid_batch(spark.createDataFrame(batch, BATCH_SCHEMA), "id", VALUES)
     assert_same_rows(rows(scd2.merge_by_steps(current, valid, "id", R, VALUES)), rows(scd2.merge_cdc(current, valid, "id", R, VALUES)))
@@ -75,14 +75,14 @@ def test_empty_batch_changes_nothing(spark):
 
 
 def test_markers_are_ignored(spark):
-    out = rows(merged(spark, [(1, "Sarah", 30, "California", "i")]))
-    assert (1, "Sarah", 29, "California", START, R) in out
-    assert (1, "Sarah", 30, "California", R, OPEN) in out
+    out = rows(merged(spark, [(1, "Imke Visser", 53, "3 Mill Lane", "i")]))
+    assert (1, "Imke Visser", 52, "3 Mill Lane", START, R) in out
+    assert (1, "Imke Visser", 53, "3 Mill Lane", R, OPEN) in out
 
 
 def test_key_only_tombstone_closes_once(spark):
     out = rows(merged(spark, [(3, None, None, None, "d")]))
-    assert [r for r in out if r[0] == 3] == [(3, "Fernando", 28, "Texas", START, R)]
+    assert [r for r in out if r[0] == 3] == [(3, "Noor Palmer", 19, "7 Elm Court", START, R)]
 
 
 def test_delete_of_unknown_key_adds_nothing(spark):
@@ -90,17 +90,17 @@ def test_delete_of_unknown_key_adds_nothing(spark):
 
 
 def test_null_flag_on_unchanged_row_is_kept(spark):
-    assert_same_rows(rows(merged(spark, [(1, "Sarah", 29, "California", None)])), STORED)
+    assert_same_rows(rows(merged(spark, [(1, "Imke Visser", 52, "3 Mill Lane", None)])), STORED)
 
 
 def test_upper_case_and_padded_markers_are_not_deletes(spark):
-    out = rows(merged(spark, [(3, "Fernando", 28, "Texas", "D"), (5, "Lincoln", 40, "Texas", " d")]))
+    out = rows(merged(spark, [(3, "Noor Palmer", 19, "7 Elm Court", "D"), (5, "Juno Farrow", 27, "9 Quay Steps", " d")]))
     assert_same_rows(out, STORED)
 
 
 def test_conflicting_repeat_and_null_key_are_rejected(spark):
     batch = spark.createDataFrame(
-        [(2, "Michael", 32, "Panama", "u"), (2, "Michael", 33, "Panama", "u"), (None, "Kim", 50, "Utah", "i"),
+        [(2, "Tarek Lund", 45, "2 New Wharf", "u"), (2, "Tarek Lund", 46, "2 New Wharf", "u"), (None, "Kim", 50, "Utah", "i"),
          (6, "Robin", 27, "Ohio", "i"), (6, "Robin", 27, "Ohio", "i")],
         BATCH_SCHEMA,
     )
@@ -116,18 +116,18 @@ def test_delete_everything_empties_the_open_slice(spark):
 
 
 def test_null_keys_and_repeated_open_rows_in_history(spark):
-    stored = STORED + [(None, "Ghost", 1, "Nowhere", START, OPEN), (2, "Mike", 31, "Illinois", START, OPEN)]
-    out = rows(merged(spark, [(2, "Michael", 31, "Illinois", "u")], stored=stored))
+    stored = STORED + [(None, "Ghost", 1, "Nowhere", START, OPEN), (2, "T. Lund", 44, "18 Harbour Road", START, OPEN)]
+    out = rows(merged(spark, [(2, "Tarek Lund", 44, "18 Harbour Road", "u")], stored=stored))
     assert (None, "Ghost", 1, "Nowhere", START, OPEN) in out
-    assert (2, "Michael", 31, "Illinois", START, OPEN) in out
-    assert (2, "Mike", 31, "Illinois", START, R) in out
+    assert (2, "Tarek Lund", 44, "18 Harbour Road", START, OPEN) in out
+    assert (2, "T. Lund", 44, "18 Harbour Road", START, R) in out
     assert not any(r[0] == 2 and r[4] == R for r in out)
 
 
 def test_change_audit_and_summary(spark):
     current = spark.createDataFrame(STORED, HISTORY_SCHEMA)
     raw = spark.createDataFrame(
-        [(1, "Sarah", 29, "California", "u"), (2, "Michael", 32, "Panama", "u"), (3, None, None, None, "d"),
+        [(1, "Imke Visser", 52, "3 Mill Lane", "u"), (2, "Tarek Lund", 45, "2 New Wharf", "u"), (3, None, None, None, "d"),
          (6, "Robin", 27, "Ohio", "i"), (9, "Kim", 50, "Utah", "d"), (None, "X", 1, "Y", "i")],
         BATCH_SCHEMA,
     )
@@ -140,7 +140,7 @@ def test_change_audit_and_summary(spark):
 
 @pytest.mark.parametrize("flagged", [True, False])
 def test_merge_plan_runs_no_python(spark, flagged):
-    df = merged(spark, [(2, "Michael", 32, "Panama", "u")], flagged=flagged)
+    df = merged(spark, [(2, "Tarek Lund", 45, "2 New Wharf", "u")], flagged=flagged)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
 
@@ -168,7 +168,7 @@ def test_shuffle_shape_shuffles_the_open_slice_once(spark, root_small):
 
 def test_auto_shape_follows_the_measured_batch_size(spark):
     current = spark.createDataFrame(STORED, HISTORY_SCHEMA)
-    valid = scd2.valid_batch(spark.createDataFrame([(2, "Michael", 32, "Panama", "u")], BATCH_SCHEMA), "id", VALUES)
+    valid = scd2.valid_batch(spark.createDataFrame([(2, "Tarek Lund", 45, "2 New Wharf", "u")], BATCH_SCHEMA), "id", VALUES)
     small = scd2.merge_cdc(current, valid, "id", R, VALUES)
     large = scd2.merge(current, valid, "id", R, VALUES, broadcast_bytes=0)
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
@@ -177,9 +177,9 @@ def test_auto_shape_follows_the_measured_batch_size(spark):
 
 
 def test_hot_keys_are_merged_apart_with_the_same_result(spark):
-    hot_stored = STORED + [(2, "Mike", 31, "Illinois", START, OPEN), (2, "Mick", 31, "Illinois", START, OPEN)]
+    hot_stored = STORED + [(2, "T. Lund", 44, "18 Harbour Road", START, OPEN), (2, "Tarek L.", 44, "18 Harbour Road", START, OPEN)]
     current = spark.createDataFrame(hot_stored, HISTORY_SCHEMA)
-    raw = [(2, "Michael", 31, "Illinois", "u"), (3, "Fernando", 29, "Texas", "u"), (7, "Ida", 20, "Reno", "i")]
+    raw = [(2, "Tarek Lund", 44, "18 Harbour Road", "u"), (3, "Noor Palmer", 20, "7 Elm Court", "u"), (7, "Ida", 20, "Reno", "i")]
     valid = scd2.valid_batch(spark.createDataFrame(raw, BATCH_SCHEMA), "id", VALUES)
     assert [r.id for r in scd2.hot_keys(current, ["id"], 2).collect()] == [2]
     split = scd2.merge(current, valid, "id", R, VALUES, strategy="shuffle", hot_key_rows=2)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text layout of a timestamp on delimited output: 24-hour clock, microseconds.
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def stamp_run_date(df: DataFrame, run_date: Column, prefix: str = "load_") -> DataFrame:
@@ -26,9 +25,14 @@ def stamp_run_date(df: DataFrame, run_date: Column, prefix: str = "load_") -> Da
     )
 
 
-def timestamp_text(column: Column, pattern: str = TIMESTAMP_TEXT) -> Column:
-    """Render a timestamp as text with ``HH`` (never the 12-hour ``hh``)."""
-    return F.date_format(column, pattern)
+def timestamp_text(column: Column) -> Column:
+    """Render a timestamp as text on a 24-hour clock, with microseconds.
+
+    A time without a zone is written as it is: formatting it by pattern would pass through the
+    session's zone and move times that daylight saving skips.
+    """
+    text = column.cast("string")
+    return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
 
 
 def utc_day(column: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.dates import TIMESTAMP_TEXT
+from tidemark.functions.dates import timestamp_text
 
 
 def _char_class(chars: Iterable[str]) -> str:
@@ -50,7 +50,7 @@ def delimited_field(
         quoted = F.concat(F.lit(quote), F.replace(column, F.lit(quote), F.lit(quote + quote)), F.lit(quote))
         text = F.when((column == F.lit("")) | column.rlike(specials), quoted).otherwise(column)
     elif isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        text = F.date_format(column, TIMESTAMP_TEXT)
+        text = timestamp_text(column)
     elif isinstance(data_type, T.DateType):
         text = F.date_format(column, "yyyy-MM-dd")
     else:

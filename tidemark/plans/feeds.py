@@ -57,6 +57,14 @@ def quarantine_malformed_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(f"{db}.rejected_lines")
 
 
+def raw_rejects_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected raw reading lines per landed file and reason, to spot broken deliveries."""
+    schema = contract_schema(table(spark, root, "feed_contracts"), "reading")
+    checked = lines.check_lines(lines.data_lines(table(spark, root, "feed_lines")), schema)
+    rejected = checked.where(F.col("reason").isNotNull())
+    return rejected.groupBy("file_name", "reason").agg(F.count("*").alias("rejected"))
+
+
 # ----------------------------------------------------------------------------- exports
 
 

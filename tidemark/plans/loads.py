@@ -13,9 +13,12 @@ Any other mode is refused before anything is read.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,6 +143,27 @@ def store_history(spark: SparkSession, history: HistoryTable, rows: DataFrame) -
     tables.store_partitioned(spark, history.name, rows, history.location)
 
 
+def _note(spark: SparkSession, path: str, text: str) -> None:
+    """Keep one line of text at ``path``."""
+    spark.range(1).select(F.lit(text).alias("note")).coalesce(1).write.mode("append").parquet(path)
+
+
+def _noted(spark: SparkSession, path: str) -> str | None:
+    """The text kept at ``path``, or None if nothing was."""
+    try:
+        row = spark.read.schema("note string").parquet(path).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return row["note"] if row else None
+
+
+def _batch_name(landing: Landing, batch_id: int) -> str:
+    """A batch's name, the same each time its stream delivers it."""
+    return f"{hashlib.sha256(landing.checkpoint.encode()).hexdigest()[:16]}-{batch_id}"
+
+
 def merge_day(
     spark: SparkSession,
     history: HistoryTable,
@@ -157,6 +181,10 @@ def merge_day(
        this call; partitions ``run_date`` and ``9999-12-31`` are then pointed at the staged
        folders (no second write of the current slice).
 
+    ``batch_id`` names a batch that may be delivered again after a failure. If its merge was
+    staged before, the same folder is published again and nothing is merged; its rejected rows
+    are quarantined once. Without it every call is a batch of its own.
+
     A run date earlier than a stored open start fails the staging job, before any publish.
     Returns the staged rows.
     """
@@ -164,16 +192,29 @@ def merge_day(
     hist = spark.table(history.name)
     values = [c for c in hist.columns if c not in (*history.key, START_COL, END_COL)]
     flag = history.flag_col if flagged else None
-    token = f"{batch_id or 'adhoc'}-{uuid.uuid4().hex}"
-    folder = f"{history.staging}/{day.isoformat()}/{token}"
+    batch_folder = f"{history.staging}/{day.isoformat()}/{batch_id or uuid.uuid4().hex}"
+    done = _noted(spark, f"{batch_folder}/done")
+    if done:
+        tables.publish_history_partitions(spark, history.name, done, day)
+        return spark.read.parquet(done)
+    begun = _noted(spark, f"{batch_folder}/begun")
+    stamp = begun or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f+00:00")
+    if not begun:
+        _note(spark, f"{batch_folder}/begun", stamp)
+    # Each attempt stages below a folder of its own, so nothing half-written is read or replaced.
+    folder = f"{batch_folder}/{uuid.uuid4().hex}"
     # The delivery is parsed once; the checks and the merge read the staged copy.
     delivered = tables.stage_parquet(delivered, f"{folder}/delivered")
 
     rejected = scd2.rejected_rows(delivered, history.key, values, flag)
     quarantined = rejected.select(
-        *delivered.columns, "reason", F.lit(day).alias("run_date__"), F.current_timestamp().alias("quarantined_at")
+        *delivered.columns, "reason", F.lit(day).alias("run_date__"), F.lit(stamp).cast("timestamp").alias("quarantined_at")
+    )
+    before = begun and spark.catalog.tableExists(history.quarantine) and not (
+        spark.table(history.quarantine).where(F.col("quarantined_at") == F.lit(stamp).cast("timestamp")).isEmpty()
     )
-    tables.append_rows(quarantined, history.quarantine, history.quarantine_location)
+    if not before:
+        tables.append_rows(quarantined, history.quarantine, history.quarantine_location)
 
     # The validated batch is staged once, as the merge reads it several times; its size is
     # measured while it is written and decides whether the merge broadcasts it.
@@ -192,6 +233,7 @@ def merge_day(
     merged = scd2.merge(current, valid, history.key, day, values, flag, history.delete_value, strategy=shape)
     closed_today = hist.where(F.col(END_COL) == F.lit(day))
     staged = tables.stage_partitions(merged.unionByName(closed_today), f"{folder}/merged")
+    _note(spark, f"{batch_folder}/done", staged)
     tables.publish_history_partitions(spark, history.name, staged, day)
     return spark.read.parquet(staged)
 
@@ -210,7 +252,7 @@ def load_scd2(
     bootstrap_history(spark, history, landing.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_day(spark, history, batch, run_date, flagged, batch_id=f"b{batch_id}")
+        merge_day(spark, history, batch, run_date, flagged, batch_id=_batch_name(landing, batch_id))
 
     run_available(landing.stream(spark), landing.checkpoint, apply)
     _refresh(spark, history.name)
@@ -253,7 +295,7 @@ def stream_scd2(spark: SparkSession, landing: Landing, history: HistoryTable, fl
         days = [r[0] for r in batch.select("landing_day__").distinct().orderBy("landing_day__").collect()]
         for day in days:
             rows = batch.where(F.col("landing_day__") == F.lit(day)).drop("landing_day__")
-            merge_day(spark, history, rows, day, flagged, batch_id=f"s{batch_id}")
+            merge_day(spark, history, rows, day, flagged, batch_id=_batch_name(landing, batch_id))
 
     run_available(stream, landing.checkpoint, apply)
     _refresh(spark, history.name)

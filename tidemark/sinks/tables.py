@@ -63,11 +63,11 @@ def stage_partitions(df: DataFrame, path: str) -> str:
 
 
 def _partition_folders(spark: SparkSession, path: str) -> set[str]:
-    """``end_date__=...`` folder names holding staged files (a listing, no data read)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception:
-        return set()
+    """``end_date__=...`` folder names holding staged files (a listing, no data read).
+
+    With a schema given, a folder without rows lists as empty; a missing or unreadable one raises.
+    """
+    files = spark.read.schema("id string").parquet(path).inputFiles()
     return {seg for f in files for seg in f.split("/") if seg.startswith(END_COL + "=")}
 
 

@@ -22,7 +22,8 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-_QUOTED = '"(?:[^"]|"")*"'
+# Possessive, so that a long field needs no stack.
+_QUOTED = '"(?:[^"]++|"")*+"'
 _MASK = '"q"'
 
 

@@ -37,8 +37,12 @@ def file_stream(
     multi_line: bool = False,
     **options: str,
 ) -> DataFrame:
-    """Streaming DataFrame over the delimited files landing in ``landing`` (may be a glob)."""
+    """Streaming DataFrame over the delimited files landing in ``landing`` (may be a glob).
+
+    Files are taken whatever their date; by default Spark skips those a week older than the newest.
+    """
     reader = spark.readStream.schema(schema).options(**feed_options(sep, header, multi_line, **options))
+    reader = reader.option("maxFileAge", "36500d")
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return reader.csv(landing)
