@@ -37,6 +37,7 @@ PERCENT = 80
 SKETCH = 2**22
 SKETCH_BLOCK = 2**16
 SHORT_LIST = 12
+PROFILE = 256
 HUBS = 8
 CACHED_WORDS = 500_000
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -119,7 +120,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                sizes, sets, groups, keys = [], [], [], []
+                sizes, sets, groups, keys, profiles = [], [], [], [], []
                 for value in part.column(2):
                     own = shingles(value.as_py())
                     rare = np.lexsort((own, counts[(own % np.uint64(SKETCH)).astype(np.int64)]))[: prefix_length(len(own))]
@@ -128,13 +129,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     sets.append(xxhash.xxh3_128_digest(own.tobytes()))
                     groups.append(xxhash.xxh3_128_digest(len(own).to_bytes(8) + prefix.tobytes()))
                     keys.append(prefix)
-                columns = [pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(groups, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], names=["id", "print", "n", "set", "group", "keys"])
+                    profiles.append(np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=PROFILE).astype(np.uint32).tobytes())
+                columns = [pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(groups, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(profiles, pa.binary())]
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns], names=["id", "print", "n", "set", "group", "keys", "profile"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    rows = stored(texts.mapInArrow(prefixes, f"id {kind}, print long, n long, set binary, group binary, keys array<long>"), "prefixes")
+    rows = stored(texts.mapInArrow(prefixes, f"id {kind}, print long, n long, set binary, group binary, keys array<long>, profile binary"), "prefixes")
 
-    sets = rows.where("n > 0").groupBy("set").agg(F.min("group").alias("group"), F.min("n").alias("n"), F.min("print").alias("print"))
+    sets = rows.where("n > 0").groupBy("set").agg(F.min("group").alias("group"), F.min("n").alias("n"), F.min("print").alias("print"), F.min("profile").alias("profile"))
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()), "shingle_sets")
     lists = _lists(rows, sets)
     links = components(_links(spark, texts, sets, lists))
@@ -182,7 +184,7 @@ def _links(spark: SparkSession, texts: DataFrame, sets: DataFrame, lists: DataFr
     side = lambda rows: rows.select("list", F.col("node").alias("b"), F.col("n").alias("m"))
     first = short.withColumnRenamed("node", "a").join(side(short), "list").where("a < b").select("a", "b", "n", "m")
     first = first.union(long.withColumnRenamed("node", "a").join(side(hubs), "list").select("a", "b", "n", "m"))
-    first = stored(_candidates(first), "first_pairs")
+    first = stored(_plausible(_candidates(first), sets), "first_pairs")
 
     wanted = first.select("a").union(first.select("b")).union(long.select("node")).toDF("node").distinct()
     wanted = stored(sets.join(wanted, "node").select("node", "set", "print"), "compared_sets")
@@ -232,6 +234,21 @@ def _candidates(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Drop pairs that cannot be near: sets have no more in common than the smaller count in each
+    of ``PROFILE`` hash ranges. Whole sets are then fetched for few documents."""
+
+    @F.pandas_udf("boolean")
+    def may(a: pd.Series, b: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(c), dtype=np.uint32).reshape(-1, PROFILE).astype(np.int64) for c in (a, b))
+        both = np.minimum(x, y).sum(axis=1)
+        return pd.Series(100 * both >= PERCENT * (x.sum(axis=1) + y.sum(axis=1) - both))
+
+    profiles = sets.select("node", "profile")
+    pairs = pairs.join(profiles.toDF("a", "x"), "a").join(profiles.toDF("b", "y"), "b")
+    return pairs.where(may("x", "y")).select("a", "b")
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the smallest id among its near-duplicates."""
     return near_duplicates(read(spark, root, "documents").select("doc_id", "text"))
