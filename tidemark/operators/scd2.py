@@ -367,11 +367,20 @@ def new_versions(
 
 def join_align_full_outer(current: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Current rows and batch rows lined up on the key, unmatched rows of both sides kept.
-    Batch columns carry the ``__`` suffix."""
+    Batch columns carry the ``__`` suffix.
+
+    Built from a left join and the batch rows left over, which Spark can split when a key is
+    hot (a full outer join it cannot). Rows with a NULL key match nothing and are not shuffled.
+    """
     keys = _keys(key)
     right = batch.select(*[F.col(c).alias(c + SUFFIX) for c in batch.columns])
     cond = [F.col(k) == F.col(k + SUFFIX) for k in keys]
-    return current.join(right, on=cond, how="full_outer")
+    keyed = current.where(_no_null(keys))
+    lined_up = keyed.join(right, on=cond, how="left")
+    left_over = right.join(keyed.select(*keys).distinct(), on=cond, how="left_anti")
+    return lined_up.unionByName(current.where(_any_null(keys)), allowMissingColumns=True).unionByName(
+        left_over, allowMissingColumns=True
+    )
 
 
 def matched_pairs(current: DataFrame, batch: DataFrame, key: str | Sequence[str]) -> DataFrame:
