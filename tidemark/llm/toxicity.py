@@ -12,13 +12,11 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -35,7 +33,8 @@ FACTORS = 4
 #: A term is kept if its share among toxic and other documents differs by so many standard errors.
 LEAST_Z = 4.0
 REJECTED_FROM = 0.3
-CACHED_WORDS = 500_000
+#: Words that a task keeps the terms of; scores are the same without.
+CACHED_WORDS = 200_000
 
 
 def buckets(word: str) -> list[int]:
@@ -70,10 +69,11 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, seed: int = 0, steps: int
     nothing = Machine(float(np.log(rate / (1 - rate))), {}, np.zeros(0), np.zeros((0, FACTORS)))
     if n1 in (0, n):
         return nothing
-    rows = np.repeat(np.arange(n), [len(f) for f in features])
-    terms = np.concatenate(features)
-    p1 = np.bincount(terms[toxic[rows] == 1], minlength=BUCKETS) / n1
-    p0 = np.bincount(terms[toxic[rows] == 0], minlength=BUCKETS) / (n - n1)
+    # A row's terms are distinct. Rows are taken one by one, as all terms at once would need much memory.
+    counts = np.zeros((2, BUCKETS))
+    for terms, label in zip(features, toxic):
+        counts[label, terms] += 1
+    p1, p0 = counts[1] / n1, counts[0] / (n - n1)
     p = (p1 * n1 + p0 * (n - n1)) / n
     z = np.abs(p1 - p0) / np.sqrt(np.maximum(p * (1 - p), 1e-9) * (1 / n1 + 1 / (n - n1)))
     kept = np.argsort(-z, kind="stable")[:TERMS]
@@ -82,9 +82,10 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, seed: int = 0, steps: int
         return nothing
     place = np.full(BUCKETS, -1)
     place[kept] = np.arange(len(kept))
-    known = place[terms] >= 0
     x = np.zeros((n, len(kept)), dtype=np.float32)
-    x[rows[known], place[terms[known]]] = 1
+    for row, terms in zip(x, features):
+        at = place[terms]
+        row[at[at >= 0]] = 1
 
     rng = np.random.default_rng(seed)
     theta = np.concatenate([np.zeros((len(kept), 1)), rng.normal(0, 0.01, (len(kept), FACTORS))], axis=1).astype(np.float32)
@@ -134,19 +135,15 @@ class _Terms(dict):
         return found
 
 
-@lru_cache(2)
-def _terms(machine: Broadcast) -> _Terms:
-    return _Terms(machine.value)
-
-
 def scorer(spark: SparkSession, machine: Machine) -> Callable[..., Column]:
     """Column function from text to a score between 0 and 1. NULL scores as an empty text."""
     shared = spark.sparkContext.broadcast(machine)
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        known = _terms(shared)
-        return pd.Series([known.machine.score(sorted(set().union(*map(known.__getitem__, words(t))))) for t in texts], dtype=float)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = _Terms(shared.value)
+        for texts in batches:
+            yield pd.Series([known.machine.score(sorted(set().union(*map(known.__getitem__, words(t))))) for t in texts], dtype=float)
 
     return score
 
