@@ -4,8 +4,9 @@ A sequence of tokens is the BPE encoding of its bytes exactly if every token enc
 and no merge crosses the border of two neighbours. So the merges compile into a machine that
 reads bytes and guesses token borders: a guess dies when its border does not hold or its open
 bytes begin no token. One state of the determinised machine is the set of live guesses, built
-when first reached until its table is full; beyond it the guesses are followed one by one. Tokens on which all guesses agree are emitted at once, after a lookahead of
-no more than the longest token, so a run of any length without white space takes linear time.
+when first reached until its table is full; beyond it the guesses are followed one by one.
+Tokens on which all guesses agree are emitted at once, after a lookahead of no more than the
+longest token, so a run of any length without white space takes linear time.
 
 Decoding is streaming: ids come in chunks and an incremental UTF-8 decoder carries an
 unfinished character from one chunk to the next.
@@ -34,6 +35,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 CACHED_PIECES = 250_000
 CACHED_STEPS = 50_000
 DECODED_AT_ONCE = 65_536
+#: Rows encoded before their results leave the worker.
+ROWS_AT_ONCE = 256
 
 # A guess: the tokens not yet emitted, after the last one that was (-1 at the start), and the
 # node of the token tree that its open bytes lead to (0: none are open).
@@ -195,8 +198,9 @@ def unpack(tokens: dict[int, bytes], packed: bytes | None) -> str:
     return "".join(decode_stream(tokens, chunks))
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _pieces(vocabulary: Broadcast) -> Pieces:
+    """The encoder of a vocabulary. A worker keeps the last one for its next task."""
     return Pieces(Transducer(parse_ranks(vocabulary.value)))
 
 
@@ -211,9 +215,10 @@ def encoder(ranks: Broadcast) -> Callable[..., Column]:
     loaders map them. NULL and empty texts have no ids; special tokens are ordinary text."""
 
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pack = _pieces(ranks).pack
-        return pd.Series([pack(t) for t in texts], dtype=object)
+        for texts in batches:
+            yield pd.Series([pack(t) for t in texts], dtype=object)
 
     return encode
 
@@ -222,9 +227,10 @@ def decoder(ranks: Broadcast) -> Callable[..., Column]:
     """Column function from packed ids back to text. NULL gives an empty text."""
 
     @F.pandas_udf("string")
-    def decode(packed: pd.Series) -> pd.Series:
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokens = _pieces(ranks).transducer.tokens
-        return pd.Series([unpack(tokens, p) for p in packed], dtype=object)
+        for packed in batches:
+            yield pd.Series([unpack(tokens, p) for p in packed], dtype=object)
 
     return decode
 
@@ -237,10 +243,12 @@ def encode_and_decode(docs: DataFrame, ranks: Broadcast, text_col: str = "text")
     """
 
     @F.pandas_udf("token_ids binary, decoded string")
-    def both(texts: pd.Series) -> pd.DataFrame:
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = _pieces(ranks)
-        packed = [pieces.pack(t) for t in texts]
-        return pd.DataFrame({"token_ids": packed, "decoded": [unpack(pieces.transducer.tokens, p) for p in packed]}, dtype=object)
+        for texts in batches:
+            for start in range(0, len(texts), ROWS_AT_ONCE):
+                packed = [pieces.pack(t) for t in texts.iloc[start : start + ROWS_AT_ONCE]]
+                yield pd.DataFrame({"token_ids": packed, "decoded": [unpack(pieces.transducer.tokens, p) for p in packed]}, dtype=object)
 
     made = docs.select(*[c for c in docs.columns if c not in ("token_ids", "decoded")], both(F.col(text_col)).alias("__made"))
     return made.select("*", "__made.*").drop("__made")

@@ -39,7 +39,8 @@ SKETCH_BLOCK = 2**16
 SHORT_LIST = 12
 PROFILE = 256
 HUBS = 8
-CACHED_WORDS = 500_000
+#: Words that a task keeps the hashes of.
+CACHED_WORDS = 200_000
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
@@ -54,15 +55,16 @@ class _Hashes(dict):
         return found
 
 
-_HASHES = _Hashes()
+def shingles(text: str | None, hashes: _Hashes | None = None) -> np.ndarray:
+    """Sorted distinct hashes of the word shingles; a shorter text is one shingle of all its words.
 
-
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of the word shingles; a shorter text is one shingle of all its words."""
+    ``hashes`` keeps those of the words met, for the next text.
+    """
+    hashes = _Hashes() if hashes is None else hashes
     words = (text or "").encode().translate(LOWER).split()
     if len(words) < WORDS:
         return np.array([xxhash.xxh3_64_intdigest(b" ".join(words), seed=1)][: len(words)], dtype=np.uint64)
-    h = np.fromiter(map(_HASHES.__getitem__, words), dtype=np.uint64, count=len(words))
+    h = np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
     last = len(words) - WORDS + 1
     mixed = sum(h[j : last + j] * MIX[j] for j in range(WORDS))
     return np.unique(mixed ^ (mixed >> np.uint64(32)))
@@ -79,10 +81,10 @@ def _sketch(texts: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SKETCH, dtype=np.int32)
+        total, hashes = np.zeros(SKETCH, dtype=np.int32), _Hashes()
         for batch in batches:
             for value in batch.column(0):
-                np.add.at(total, (shingles(value.as_py()) % np.uint64(SKETCH)).astype(np.int64), 1)
+                np.add.at(total, (shingles(value.as_py(), hashes) % np.uint64(SKETCH)).astype(np.int64), 1)
         blocks = total.reshape(-1, SKETCH_BLOCK)
         lane = TaskContext.get().partitionId() // 256
         yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([lane] * len(blocks), pa.int32()), pa.array([b.tobytes() for b in np.minimum(blocks, 255).astype(np.uint16)], pa.binary())], names=["block", "lane", "counts"])
@@ -116,13 +118,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     common = spark.sparkContext.broadcast(_sketch(texts.select("text")))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = common.value
+        counts, hashes = common.value, _Hashes()
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
                 sizes, sets, groups, keys, profiles = [], [], [], [], []
                 for value in part.column(2):
-                    own = shingles(value.as_py())
+                    own = shingles(value.as_py(), hashes)
                     rare = np.lexsort((own, counts[(own % np.uint64(SKETCH)).astype(np.int64)]))[: prefix_length(len(own))]
                     prefix = np.sort(own[rare]).view(np.int64)
                     sizes.append(len(own))
@@ -191,10 +193,11 @@ def _links(spark: SparkSession, texts: DataFrame, sets: DataFrame, lists: DataFr
     bits = spark.sparkContext.broadcast(filter_bits(wanted.select("print")))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _Hashes()
         for batch in batches:
             part = batch.filter(pa.array(passes(bits.value, batch.column(0).to_numpy())))
             for start in range(0, part.num_rows, 512):
-                own = [shingles(v.as_py()).tobytes() for v in part.column(1).slice(start, 512)]
+                own = [shingles(v.as_py(), hashes).tobytes() for v in part.column(1).slice(start, 512)]
                 yield pa.RecordBatch.from_arrays([part.column(0).slice(start, 512), pa.array(own, pa.binary())], names=["print", "shingles"])
 
     # Equal sets of different texts are held under one text's print.
