@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +116,23 @@ def test_dated_append_keeps_earlier_days(spark, tmp_path):
     assert got == [(1, "2024", "03", "01"), (1, "2024", "03", "09")]
 
 
+def test_dated_append_stopped_before_its_commit_adds_rows_once(spark, tmp_path):
+    base, landing, _, db = setup(spark, tmp_path)
+    target = f"{db}.daily"
+    deliver(base, "a.psv", "1|Ann|30|North|i\n")
+    loads.run_load(spark, "i", landing, target, f"{base}/daily", run_date="2024-03-01")
+    commits = Path(landing.checkpoint) / "commits"
+    for name in ("0", ".0.crc"):
+        (commits / name).unlink(missing_ok=True)
+    deliver(base, "b.psv", "2|Bob|40|South|i\n")
+    loads.run_load(spark, "i", landing, target, f"{base}/daily", run_date="2024-03-02")
+    got = sorted(rows(spark.table(target).select("id", "load_day")))
+    assert got == [(1, "01"), (2, "02")]
+    other = dataclasses.replace(landing, checkpoint=f"{landing.checkpoint}-other")
+    with pytest.raises(ValueError, match="fed by"):
+        loads.run_load(spark, "i", other, target, f"{base}/daily", run_date="2024-03-03")
+
+
 def test_unknown_mode_is_refused(spark, tmp_path):
     base, landing, _, db = setup(spark, tmp_path)
     with pytest.raises(ValueError):

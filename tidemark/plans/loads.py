@@ -27,9 +27,11 @@ from tidemark.functions.columns import END_COL, START_COL, as_date
 from tidemark.functions.dates import stamp_run_date
 from tidemark.operators import scd2
 from tidemark.sinks import tables
-from tidemark.streaming.files import file_stream, landing_day, run_available
+from tidemark.streaming.files import append_files, file_stream, landing_day, run_available
 
 LOAD_MODES = ("d", "f", "i")
+#: Table property that names the checkpoint of the stream that appends to a table.
+FED_BY = "tidemark.fed_by"
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,11 @@ def load_full_refresh(spark: SparkSession, landing: Landing, table: str, locatio
 def load_dated_append(spark: SparkSession, landing: Landing, table: str, location: str, run_date) -> None:
     """Append the rows of the newly landed files under ``run_date``'s ``load_year``,
     ``load_month`` and ``load_day`` partitions; earlier partitions are never rewritten.
-    Nothing is deduplicated."""
+    Nothing is deduplicated.
+
+    The stream's file sink writes the rows and logs each batch with them, so a load stopped at
+    any point and run again adds every file's rows once. That log belongs to one stream: a table
+    fed by another checkpoint, or by other writers, is refused."""
     day = as_date(run_date)
     schema = T.StructType(
         [*landing.schema.fields]
@@ -101,14 +107,14 @@ def load_dated_append(spark: SparkSession, landing: Landing, table: str, locatio
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         spark.sql(
             f"CREATE TABLE {table} ({cols}) USING parquet PARTITIONED BY (load_year, load_month, load_day) "
-            f"LOCATION '{location}'"
+            f"LOCATION '{location}' TBLPROPERTIES ('{FED_BY}' = '{landing.checkpoint}')"
         )
+    fed_by = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get(FED_BY)
+    if fed_by != landing.checkpoint:
+        raise ValueError(f"{table} is fed by {fed_by or 'other writers'}, not by the stream of {landing.checkpoint}")
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        stamped = stamp_run_date(batch, F.lit(day)).drop("run_date")
-        stamped.write.insertInto(table, overwrite=False)
-
-    run_available(landing.stream(spark), landing.checkpoint, append)
+    stamped = stamp_run_date(landing.stream(spark), F.lit(day)).drop("run_date")
+    append_files(stamped, location, landing.checkpoint, ["load_year", "load_month", "load_day"])
     _refresh(spark, table)
 
 
