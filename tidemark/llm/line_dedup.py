@@ -27,6 +27,8 @@ EDITS = 2
 #: Shorter lines (in bytes) must be equal.
 NEAR_FROM = 30
 COMMON_IN = 10
+#: Keys that a task looks up at a time, however long the texts are.
+KEYS_AT_ONCE = 2**16
 #: A document that would lose a larger share is itself a copy, which is for document dedup.
 MOST_REMOVED = 0.5
 
@@ -115,29 +117,31 @@ def dedup_lines(docs: DataFrame, common_in: int = COMMON_IN, id_col: str = "doc_
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places: dict[int, list] = {}
+
+        def hits(ids: pa.Array, lines: list[tuple[int, int, bytes]], sizes: list[int], keys: list[int]) -> pa.RecordBatch:
+            every = np.array(keys, dtype=np.int64)
+            at = np.flatnonzero(passes(bits.value, every))
+            found = [lines[i] for i in np.repeat(np.arange(len(lines)), sizes)[at]]
+            rows, numbers, texts = (pa.array([line[c] for line in found], type=t) for c, t in enumerate((pa.int64(), pa.int32(), pa.binary())))
+            return pa.RecordBatch.from_arrays([ids.take(rows), numbers, pa.array(every[at]), texts], names=["id", "number", "key", "line"])
+
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                rows, numbers, sizes, keys, found = [], [], [], [], []
-                for i, value in enumerate(part.column(1)):
-                    for n, line in enumerate((value.as_py() or "").encode().split(b"\n")):
-                        if not line:
-                            continue
-                        size = len(line)
-                        if size not in places:
-                            places[size] = probe_places(size)
-                        own = [_key(other, segment, line[a:b]) for other, segment, a, b in places[size]]
-                        rows.append(i)
-                        numbers.append(n)
-                        sizes.append(len(own))
-                        keys += own
-                        found.append(line)
-                every = np.array(keys, dtype=np.int64)
-                hits = np.flatnonzero(passes(bits.value, every))
-                of = np.repeat(np.arange(len(rows)), sizes)[hits] if len(hits) else hits
-                ids = part.column(0).take(pa.array(np.array(rows, dtype=np.int64)[of]))
-                number = pa.array(np.array(numbers, dtype=np.int32)[of])
-                yield pa.RecordBatch.from_arrays([ids, number, pa.array(every[hits]), pa.array([found[i] for i in of], type=pa.binary())], names=["id", "number", "key", "line"])
+            lines, sizes, keys = [], [], []
+            for i, value in enumerate(batch.column(1)):
+                for n, line in enumerate((value.as_py() or "").encode().split(b"\n")):
+                    if not line:
+                        continue
+                    size = len(line)
+                    if size not in places:
+                        places[size] = probe_places(size)
+                    own = [_key(other, segment, line[a:b]) for other, segment, a, b in places[size]]
+                    lines.append((i, n, line))
+                    sizes.append(len(own))
+                    keys += own
+                    if len(keys) >= KEYS_AT_ONCE:
+                        yield hits(batch.column(0), lines, sizes, keys)
+                        lines, sizes, keys = [], [], []
+            yield hits(batch.column(0), lines, sizes, keys)
 
     kind = texts.schema["id"].dataType.simpleString()
     probes = texts.mapInArrow(probe, f"id {kind}, number int, key long, line binary")
@@ -151,29 +155,33 @@ def dedup_lines(docs: DataFrame, common_in: int = COMMON_IN, id_col: str = "doc_
     # A line of the first document that has it stays there once.
     marks = matched.groupBy("id").agg(F.collect_list(F.struct("number", (~F.col("m.first").eqNullSafe(F.col("id"))).alias("later"), F.col("m.print").alias("print"))).alias("__marks"))
 
-    @F.pandas_udf("text string, n_lines int, n_removed int")
-    def cut(column: pd.Series, marked: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_cut(t, m) for t, m in zip(column, marked)], columns=["text", "n_lines", "n_removed"]).astype({"text": object})
+    @F.arrow_udf("text string, n_removed int")
+    def cut(column: pa.Array, marked: pa.Array) -> pa.Array:
+        texts, removed = zip(*(_cut(t.as_py(), m.as_py()) for t, m in zip(column, marked))) if len(column) else ((), ())
+        return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(removed, pa.int32())], names=["text", "n_removed"])
 
     whole = docs.join(marks.withColumnRenamed("id", "__id"), F.col(id_col).eqNullSafe(F.col("__id")), "left")
-    whole = whole.select(*docs.columns, cut(text_col, "__marks").alias("__cut"))
-    keep = [F.col("__cut.text").alias(c) if c == text_col else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")]
-    return whole.select(*keep, "__cut.n_lines", "__cut.n_removed")
+    # Only texts with marked lines go to Python, and only those that lose some come back.
+    whole = whole.select(*docs.columns, cut(F.when(F.col("__marks").isNotNull(), F.col(text_col)), "__marks").alias("__cut"))
+    keep = [F.coalesce("__cut.text", text_col).alias(c) if c == text_col else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")]
+    n_lines = F.when(F.col(text_col).isNull(), 0).otherwise(F.size(F.split(text_col, "\n")))
+    return whole.select(*keep, n_lines.alias("n_lines"), "__cut.n_removed")
 
 
-def _cut(text: str | None, marks) -> tuple[str | None, int, int]:
-    if text is None:
-        return None, 0, 0
+def _cut(text: str | None, marks: list[dict] | None) -> tuple[str | None, int]:
+    """The text without its repeated lines, or None if it stays as it is, and their number."""
+    if text is None or marks is None:
+        return None, 0
     lines = text.split("\n")
     gone, seen = set(), set()
-    for mark in sorted(marks if marks is not None else [], key=lambda m: m["number"]):
+    for mark in sorted(marks, key=lambda m: m["number"]):
         if mark["later"] or mark["print"] in seen:
             gone.add(mark["number"])
         seen.add(mark["print"])
     gone = {n for n in gone if n < len(lines)}
     if sum(len(lines[n]) for n in gone) > MOST_REMOVED * len(text):
         gone = set()
-    return "\n".join(line for n, line in enumerate(lines) if n not in gone), len(lines), len(gone)
+    return "\n".join(line for n, line in enumerate(lines) if n not in gone) if gone else None, len(gone)
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -205,14 +205,14 @@ def _links(spark: SparkSession, texts: DataFrame, sets: DataFrame, lists: DataFr
     found = found.join(wanted.select("print", "node"), "print").groupBy("node").agg(F.min("shingles").alias("shingles"))
     found = stored(found, "whole_sets")
 
-    @F.pandas_udf("boolean")
-    def near(a: pd.Series, b: pd.Series) -> pd.Series:
-        def test(x: bytes, y: bytes) -> bool:
-            x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
+    @F.arrow_udf("boolean")
+    def near(a: pa.Array, b: pa.Array) -> pa.Array:
+        def test(x: pa.Scalar, y: pa.Scalar) -> bool:
+            x, y = np.frombuffer(x.as_buffer(), dtype=np.uint64), np.frombuffer(y.as_buffer(), dtype=np.uint64)
             both = len(np.intersect1d(x, y, assume_unique=True))
             return 100 * both >= PERCENT * (len(x) + len(y) - both)
 
-        return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
+        return pa.array([test(x, y) for x, y in zip(a, b)], type=pa.bool_())
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b")
@@ -241,11 +241,15 @@ def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Drop pairs that cannot be near: sets have no more in common than the smaller count in each
     of ``PROFILE`` hash ranges. Whole sets are then fetched for few documents."""
 
-    @F.pandas_udf("boolean")
-    def may(a: pd.Series, b: pd.Series) -> pd.Series:
-        x, y = (np.frombuffer(b"".join(c), dtype=np.uint32).reshape(-1, PROFILE).astype(np.int64) for c in (a, b))
-        both = np.minimum(x, y).sum(axis=1)
-        return pd.Series(100 * both >= PERCENT * (x.sum(axis=1) + y.sum(axis=1) - both))
+    def test(a: pa.Array, b: pa.Array) -> np.ndarray:
+        x, y = (np.frombuffer(b"".join(c.to_pylist()), dtype=np.uint32).reshape(-1, PROFILE) for c in (a, b))
+        both, n, m = (v.sum(axis=1, dtype=np.int64) for v in (np.minimum(x, y), x, y))
+        return 100 * both >= PERCENT * (n + m - both)
+
+    @F.arrow_udf("boolean")
+    def may(a: pa.Array, b: pa.Array) -> pa.Array:
+        tested = [test(a.slice(i, 1024), b.slice(i, 1024)) for i in range(0, len(a), 1024)]
+        return pa.array(np.concatenate([np.zeros(0, dtype=bool), *tested]))
 
     profiles = sets.select("node", "profile")
     pairs = pairs.join(profiles.toDF("a", "x"), "a").join(profiles.toDF("b", "y"), "b")

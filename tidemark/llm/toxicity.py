@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -103,9 +103,10 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, seed: int = 0, steps: int
     return Machine(bias, {int(b): i for i, b in enumerate(kept)}, theta[:, 0].copy(), theta[:, 1:].copy())
 
 
-@F.pandas_udf(BinaryType())
-def _packed_buckets(texts: pd.Series) -> pd.Series:
-    return pd.Series([np.array(sorted({b for w in words(t) for b in buckets(w)}), dtype=np.int32).tobytes() for t in texts], dtype=object)
+@F.arrow_udf(BinaryType())
+def _packed_buckets(texts: pa.Array) -> pa.Array:
+    found = ({b for w in words(t.as_py()) for b in buckets(w)} for t in texts)
+    return pa.array([np.array(sorted(f), dtype=np.int32).tobytes() for f in found], type=pa.binary())
 
 
 def train(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> Machine:
@@ -139,11 +140,11 @@ def scorer(spark: SparkSession, machine: Machine) -> Callable[..., Column]:
     """Column function from text to a score between 0 and 1. NULL scores as an empty text."""
     shared = spark.sparkContext.broadcast(machine)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _Terms(shared.value)
         for texts in batches:
-            yield pd.Series([known.machine.score(sorted(set().union(*map(known.__getitem__, words(t))))) for t in texts], dtype=float)
+            yield pa.array([known.machine.score(sorted(set().union(*map(known.__getitem__, words(t.as_py()))))) for t in texts], type=pa.float64())
 
     return score
 
