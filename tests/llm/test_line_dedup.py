@@ -47,3 +47,16 @@ def test_common_lines_stay_once(spark):
     assert found[21].text == common and found[22].text is None and found[23].text == ""
     assert dedup_lines(docs, common_in=5).count() == len(rows)
     assert dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_of_few_documents_and_numbered_ones_stay_once(spark):
+    random.seed(3)
+    prose = lambda: "".join(random.choices("abcdefghij ", k=300))
+    twice, short = prose()[:80], "A heading"
+    rows = [(i, f"{prose()}\nPrinted for the archive as sheet {i:02} of 40\n{prose()}") for i in range(1, 40)]
+    rows += [(50, f"{prose()}\n{twice}\n{short}"), (51, f"{short}\n{twice}\n{prose()}")]
+    found = {r.doc_id: r for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i in found if "Printed for" in found[i].text] == [1]
+    assert twice in found[50].text and twice not in found[51].text
+    assert short in found[50].text and short in found[51].text
+    assert sum(r.n_removed for r in found.values()) == 39

@@ -1,22 +1,24 @@
 """Removing repeated lines, near-equal ones included, by a segment-partition edit join.
 
-A line found word for word in many documents is boilerplate. It stays in the first document that
-has it and goes from the others, as do lines within two edits of it (a changed digit, a typo).
-
-Two lines within k edits, the common one cut into k + 1 segments, share at least one segment
-unchanged, at nearly the same place. So the segments of the common lines are indexed by line
-length, position and content; each line of a document probes the few places where a segment can
-have moved to, and only lines that hit one are compared, by a banded bit-parallel edit distance.
+A line that an earlier document has, or one within two edits of it (a changed digit, a typo), is
+repeated: it stays in the first document and goes from the others.
+
+Two lines within k edits, one cut into k + 1 segments, share at least one segment unchanged, at
+nearly the same place. So the segments of every distinct line are indexed by line length, position
+and content; each line also probes the few places where a segment can have moved to. Only lines
+that meet under a key are fetched and compared, by a banded bit-parallel edit distance, the
+earliest first and until one is near.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,12 @@ from tidemark.llm.tables import read, stored
 EDITS = 2
 #: Shorter lines (in bytes) must be equal.
 NEAR_FROM = 30
-COMMON_IN = 10
+#: A line is repeated from so many documents on; those under ``NEAR_FROM``, such as headings, recur by chance.
+COMMON_IN = 2
+SHORT_COMMON_IN = 10
 #: Keys that a task looks up at a time, however long the texts are.
 KEYS_AT_ONCE = 2**16
+ROWS_AT_ONCE = 2**12
 #: A document that would lose a larger share is itself a copy, which is for document dedup.
 MOST_REMOVED = 0.5
 
@@ -90,98 +95,210 @@ def probe_places(size: int) -> list[tuple[int, int, int, int]]:
     return out
 
 
-def dedup_lines(docs: DataFrame, common_in: int = COMMON_IN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _near(a: bytes, b: bytes) -> bool:
+    """``within`` for ``EDITS``, after the bytes that both begin and end with are left out."""
+    if abs(len(a) - len(b)) > EDITS:
+        return False
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    a, b = a[low:], b[low:]
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[len(a) - middle : len(a) - low] == b[len(b) - middle : len(b) - low] else (low, middle - 1)
+    return within(a[: len(a) - low], b[: len(b) - low], EDITS)
+
+
+def _print(line: bytes) -> int:
+    """What Spark's ``xxhash64`` gives for the line."""
+    found = xxhash.xxh64_intdigest(line, seed=42)
+    return found - 2**64 if found >= 2**63 else found
+
+
+def _long_lines(text: str | None) -> set[bytes]:
+    return {line for line in (text or "").encode().split(b"\n") if len(line) >= NEAR_FROM}
+
+
+def dedup_lines(docs: DataFrame, common_in: int = COMMON_IN, short_common_in: int = SHORT_COMMON_IN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with repeated lines cut from the text, and ``n_lines`` and ``n_removed`` added.
 
-    A line is common when ``common_in`` documents hold it. Of near-equal common lines the one
-    whose first document has the smallest id counts. Empty lines stay. A document that would lose
-    over half of its bytes is left whole. NULL and empty texts are kept as they are, with no lines
-    removed; rows repeated under one id keep or lose the same lines; a NULL id comes last. Columns
+    A line of ``NEAR_FROM`` bytes or more is repeated when ``common_in`` documents hold it or lines
+    within two edits of it, a shorter one when ``short_common_in`` documents hold it. It stays in the document
+    with the smallest id, once. Equal texts are one document, whatever their ids, and keep or lose
+    the same lines; different texts under one id are different documents; a NULL id comes last.
+    Empty lines stay. NULL and empty texts are kept as they are, with no lines removed. Columns
     named like the new ones are replaced.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = texts.select("id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where("line <> ''")
-    lines = lines.withColumn("print", F.xxhash64("line"))
-    counts = lines.groupBy("print").agg(F.count("*").alias("n"), F.min("id").alias("first")).where(F.col("n") >= common_in)
-    counts = stored(counts.select("print", "first"), "common_prints")
-    common = lines.join(counts, "print").groupBy("print", "first").agg(F.min("line").alias("common"))
-    common = stored(common, "common_lines")
-
-    @F.pandas_udf("array<long>")
-    def keys_of(column: pd.Series) -> pd.Series:
-        return pd.Series([index_keys(line.encode()) for line in column], dtype=object)
-
-    index = stored(common.select("print", F.explode(keys_of("common")).alias("key")), "line_segments")
-    bits = spark.sparkContext.broadcast(filter_bits(index.select("key")))
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places: dict[int, list] = {}
-
-        def hits(ids: pa.Array, lines: list[tuple[int, int, bytes]], sizes: list[int], keys: list[int]) -> pa.RecordBatch:
-            every = np.array(keys, dtype=np.int64)
-            at = np.flatnonzero(passes(bits.value, every))
-            found = [lines[i] for i in np.repeat(np.arange(len(lines)), sizes)[at]]
-            rows, numbers, texts = (pa.array([line[c] for line in found], type=t) for c, t in enumerate((pa.int64(), pa.int32(), pa.binary())))
-            return pa.RecordBatch.from_arrays([ids.take(rows), numbers, pa.array(every[at]), texts], names=["id", "number", "key", "line"])
-
-        for batch in batches:
-            lines, sizes, keys = [], [], []
-            for i, value in enumerate(batch.column(1)):
-                for n, line in enumerate((value.as_py() or "").encode().split(b"\n")):
-                    if not line:
-                        continue
-                    size = len(line)
-                    if size not in places:
-                        places[size] = probe_places(size)
-                    own = [_key(other, segment, line[a:b]) for other, segment, a, b in places[size]]
-                    lines.append((i, n, line))
-                    sizes.append(len(own))
-                    keys += own
-                    if len(keys) >= KEYS_AT_ONCE:
-                        yield hits(batch.column(0), lines, sizes, keys)
-                        lines, sizes, keys = [], [], []
-            yield hits(batch.column(0), lines, sizes, keys)
-
-    kind = texts.schema["id"].dataType.simpleString()
-    probes = texts.mapInArrow(probe, f"id {kind}, number int, key long, line binary")
-    pairs = probes.join(index, "key").join(common, "print")
-
-    @F.pandas_udf("boolean")
-    def near(line: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([a == b or (min(len(a), len(b)) >= NEAR_FROM and within(a, b, EDITS)) for a, b in zip(line, map(str.encode, other))], dtype=bool)
-
-    matched = pairs.where(near("line", "common")).groupBy("id", "number").agg(F.min(F.struct(F.col("first").isNull(), "first", "print")).alias("m"))
-    # A line of the first document that has it stays there once.
-    marks = matched.groupBy("id").agg(F.collect_list(F.struct("number", (~F.col("m.first").eqNullSafe(F.col("id"))).alias("later"), F.col("m.print").alias("print"))).alias("__marks"))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("x"), F.col(text_col).alias("text"))
+    at = F.struct(F.col("id").isNull().alias("missing"), "id", "x")
+    lines = texts.select("x", at.alias("at"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where("line <> ''")
+    lines = lines.select("x", "at", F.xxhash64("line").alias("print"), (F.octet_length("line") >= NEAR_FROM).alias("long"))
+    # Counted after equal texts are taken together.
+    each = lines.groupBy("print", "x").agg(F.min("at").alias("at"), F.first("long").alias("long"))
+    firsts = stored(each.groupBy("print").agg(F.count("*").alias("n"), F.min("at").alias("first"), F.first("long").alias("long")), "line_firsts")
+    near = _near_lines(spark, texts.select("text"), each.select("print", "x"), firsts, common_in)
+
+    enough = F.coalesce("enough", F.col("n") >= F.when(F.col("long"), common_in).otherwise(short_common_in))
+    repeated = firsts.join(near, "print", "left").where(enough)
+    # An earlier line within two edits takes the place of the first equal one.
+    source = F.coalesce("earlier", "first")
+    repeated = repeated.select("print", source["x"].alias("of"))
+    marks = lines.select("x", "print").distinct().join(repeated, "print")
+    marks = marks.groupBy("x").agg(F.collect_list(F.struct("print", "of")).alias("__marks"))
 
     @F.arrow_udf("text string, n_removed int")
-    def cut(column: pa.Array, marked: pa.Array) -> pa.Array:
-        texts, removed = zip(*(_cut(t.as_py(), m.as_py()) for t, m in zip(column, marked))) if len(column) else ((), ())
+    def cut(column: pa.Array, own: pa.Array, marked: pa.Array) -> pa.Array:
+        texts, removed = zip(*(_cut(t.as_py(), x.as_py(), m.as_py()) for t, x, m in zip(column, own, marked))) if len(column) else ((), ())
         return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(removed, pa.int32())], names=["text", "n_removed"])
 
-    whole = docs.join(marks.withColumnRenamed("id", "__id"), F.col(id_col).eqNullSafe(F.col("__id")), "left")
+    whole = docs.withColumn("__x", F.xxhash64(text_col)).join(marks.withColumnRenamed("x", "__of"), F.col("__x") == F.col("__of"), "left")
     # Only texts with marked lines go to Python, and only those that lose some come back.
-    whole = whole.select(*docs.columns, cut(F.when(F.col("__marks").isNotNull(), F.col(text_col)), "__marks").alias("__cut"))
+    whole = whole.select(*docs.columns, cut(F.when(F.col("__marks").isNotNull(), F.col(text_col)), "__x", "__marks").alias("__cut"))
     keep = [F.coalesce("__cut.text", text_col).alias(c) if c == text_col else F.col(c) for c in docs.columns if c not in ("n_lines", "n_removed")]
     n_lines = F.when(F.col(text_col).isNull(), 0).otherwise(F.size(F.split(text_col, "\n")))
     return whole.select(*keep, n_lines.alias("n_lines"), "__cut.n_removed")
 
 
-def _cut(text: str | None, marks: list[dict] | None) -> tuple[str | None, int]:
+def _near_lines(spark: SparkSession, texts: DataFrame, places: DataFrame, firsts: DataFrame, common_in: int) -> DataFrame:
+    """For each line that has others within two edits: its ``print``; ``earlier``, the first place of
+    one that an earlier document has, or NULL; and whether ``enough`` documents hold it or them."""
+
+    def keyed(places_of: Callable[[int], list[tuple[int, int, int, int]]], bits: Broadcast | None) -> Callable:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            places: dict[int, list] = {}
+
+            def full(prints: list[int], sizes: list[int], keys: list[int]) -> pa.RecordBatch:
+                every, of = np.array(keys, dtype=np.int64), np.repeat(np.array(prints, dtype=np.int64), sizes)
+                if bits is not None:
+                    passed = passes(bits.value, every)
+                    every, of = every[passed], of[passed]
+                return pa.RecordBatch.from_arrays([pa.array(of), pa.array(every)], names=["print", "key"])
+
+            for batch in batches:
+                prints, sizes, keys = [], [], []
+                for value in batch.column(0):
+                    for line in _long_lines(value.as_py()):
+                        size = len(line)
+                        if size not in places:
+                            places[size] = places_of(size)
+                        prints.append(_print(line))
+                        sizes.append(len(places[size]))
+                        keys += [_key(other, segment, line[a:b]) for other, segment, a, b in places[size]]
+                        if len(keys) >= KEYS_AT_ONCE:
+                            yield full(prints, sizes, keys)
+                            prints, sizes, keys = [], [], []
+                yield full(prints, sizes, keys)
+
+        return send
+
+    own = lambda size: [(size, i, a, b) for i, (a, b) in enumerate(_segments(size))]
+    moved = lambda size: [place for place in probe_places(size) if place not in own(size)]
+    index = stored(texts.mapInArrow(keyed(own, None), "print long, key long").distinct(), "line_segments")
+    bits = spark.sparkContext.broadcast(filter_bits(index.select("key")))
+    probes = texts.mapInArrow(keyed(moved, bits), "print long, key long").distinct()
+    every = stored(index.withColumn("held", F.lit(True)).union(probes.withColumn("held", F.lit(False))), "line_keys")
+    met = every.groupBy("key").agg(F.max("held").alias("any"), F.min("print").alias("a"), F.max("print").alias("b")).where("any and a <> b").select("key")
+    hits = stored(every.join(met, "key"), "line_hits")
+    wanted = spark.sparkContext.broadcast(filter_bits(hits.select("print")))
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 512):
+                lines = list(set().union(*(_long_lines(v.as_py()) for v in batch.column(0).slice(start, 512))))
+                prints = np.array([_print(line) for line in lines], dtype=np.int64)
+                passed = pa.array(passes(wanted.value, prints))
+                yield pa.RecordBatch.from_arrays([pa.array(prints).filter(passed), pa.array(lines, pa.binary()).filter(passed)], names=["print", "line"])
+
+    found = texts.mapInArrow(fetch, "print long, line binary").dropDuplicates(["print"])
+    found = stored(found.join(firsts.select("print", "first", "n"), "print"), "met_lines")
+    # The documents of a line that is in enough of them need not be known.
+    few = places.join(found.where(F.col("n") < common_in).select("print"), "print").groupBy("print").agg(F.collect_list("x").alias("docs"))
+    found = found.join(few, "print", "left")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, met = [], []
+
+        def meet() -> None:
+            for i, (_, name, held, line, docs, x, _) in enumerate(met):
+                all_docs, enough, earlier, near = set(docs or ()), docs is None, None, False
+                for j, (_, _, other_held, other, other_docs, other_x, first) in enumerate(met):
+                    if enough and (earlier or j > i):
+                        break
+                    new = x != other_x if enough or j < i and not earlier else False
+                    new = new or not enough and (other_docs is None or not all_docs.issuperset(other_docs))
+                    if i != j and new and (held or other_held) and _near(line, other):
+                        near = True
+                        all_docs.update(other_docs or ())
+                        enough = enough or other_docs is None or len(all_docs) >= common_in
+                        if j < i and x != other_x and not earlier:
+                            earlier = first.as_py()
+                if near:
+                    rows.append((name, earlier, enough, list(all_docs)[:common_in]))
+
+        def full(kind: pa.DataType) -> pa.RecordBatch:
+            columns = list(zip(*rows)) or [(), (), (), ()]
+            types = [pa.int64(), kind, pa.bool_(), pa.list_(pa.int64())]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["print", "earlier", "enough", "docs"])
+
+        for batch in batches:
+            firsts = batch.column(5)
+            for row in zip(*(batch.column(c).to_pylist() for c in range(5)), firsts.field("x").to_pylist(), firsts):
+                if met and met[0][0] != row[0]:
+                    meet()
+                    met = []
+                met.append(row)
+            if len(rows) >= ROWS_AT_ONCE:
+                yield full(firsts.type)
+                rows = []
+        if met:
+            meet()
+            yield full(firsts.type)
+
+    kind = firsts.schema["first"].dataType.simpleString()
+    ordered = hits.join(found, "print").select("key", "print", "held", "line", "docs", "first").repartition("key").sortWithinPartitions("key", "first", "print")
+    pairs = ordered.mapInArrow(compare, f"print long, earlier {kind}, enough boolean, docs array<long>")
+    # Lines may meet different ones under each of their keys.
+    documents = F.size(F.array_distinct(F.flatten(F.collect_list("docs"))))
+    return stored(pairs.groupBy("print").agg(F.min("earlier").alias("earlier"), (F.max("enough") | (documents >= common_in)).alias("enough")), "near_lines")
+
+
+class _Lines(dict):
+    """Lines by the keys of their segments."""
+
+    def add(self, line: bytes) -> None:
+        for key in index_keys(line):
+            self.setdefault(key, []).append(line)
+
+    def near(self, line: bytes) -> bool:
+        places = [_key(other, i, line[a:b]) for other, i, a, b in probe_places(len(line))] if self else []
+        return any(line == other or (len(line) >= NEAR_FROM and _near(line, other)) for key in places for other in self.get(key, ()))
+
+
+def _cut(text: str | None, own: int, marks: list[dict] | None) -> tuple[str | None, int]:
     """The text without its repeated lines, or None if it stays as it is, and their number."""
     if text is None or marks is None:
         return None, 0
-    lines = text.split("\n")
-    gone, seen = set(), set()
-    for mark in sorted(marks, key=lambda m: m["number"]):
-        if mark["later"] or mark["print"] in seen:
-            gone.add(mark["number"])
-        seen.add(mark["print"])
-    gone = {n for n in gone if n < len(lines)}
-    if sum(len(lines[n]) for n in gone) > MOST_REMOVED * len(text):
+    lines = text.encode().split(b"\n")
+    of = {mark["print"]: mark for mark in marks}
+    marked = [of.get(_print(line)) if line else None for line in lines]
+    gone = {n for n, mark in enumerate(marked) if mark and mark["of"] != own}
+    # Of the repeated lines that have their first place here, and those near them, one stays.
+    here, stay = _Lines(), _Lines()
+    for n, mark in enumerate(marked):
+        if mark and n not in gone:
+            here.add(lines[n])
+    for n, line in enumerate(lines):
+        if line and n not in gone and here.near(line):
+            if stay.near(line):
+                gone.add(n)
+            else:
+                stay.add(line)
+    if sum(len(lines[n]) for n in gone) > MOST_REMOVED * sum(map(len, lines)):
         gone = set()
-    return "\n".join(line for n, line in enumerate(lines) if n not in gone) if gone else None, len(gone)
+    return b"\n".join(line for n, line in enumerate(lines) if n not in gone).decode() if gone else None, len(gone)
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
