@@ -60,3 +60,17 @@ def test_lines_of_few_documents_and_numbered_ones_stay_once(spark):
     assert twice in found[50].text and twice not in found[51].text
     assert short in found[50].text and short in found[51].text
     assert sum(r.n_removed for r in found.values()) == 39
+
+
+def test_long_licences_go_and_copies_stay_for_document_dedup(spark):
+    random.seed(4)
+    prose = lambda n: "".join(random.choices("abcdefghij ", k=n))
+    licence, quoted = "\n".join(prose(200) for _ in range(5)), prose(400)
+    own = {i: prose(90) for i in range(12)}
+    body = [prose(200) for _ in range(10)]
+    rows = [(i, f"{own[i]}\n{licence}") for i in own]
+    rows += [(20, "\n".join(body)), (21, "\n".join([*body[:9], prose(200)])), (30, f"{prose(3000)}\n{quoted}"), (31, f"{own[0][::-1]}\n{quoted}")]
+    found = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0] == rows[0][1] and all(found[i] == own[i] for i in range(1, 12))
+    assert found[20] == rows[12][1] and found[21] == rows[13][1]
+    assert found[31] == own[0][::-1]

@@ -34,8 +34,10 @@ SHORT_COMMON_IN = 10
 #: Keys that a task looks up at a time, however long the texts are.
 KEYS_AT_ONCE = 2**16
 ROWS_AT_ONCE = 2**12
-#: A document that would lose a larger share is itself a copy, which is for document dedup.
-MOST_REMOVED = 0.5
+#: Lines of so many documents are boilerplate, even in copies.
+BOILERPLATE_IN = 10
+#: A text that shares so much of its own lines, and of the other text, with one document is a copy of it.
+COPY = 0.8
 
 
 def within(a: bytes, b: bytes, k: int) -> bool:
@@ -128,12 +130,14 @@ def dedup_lines(docs: DataFrame, common_in: int = COMMON_IN, short_common_in: in
     within two edits of it, a shorter one when ``short_common_in`` documents hold it. It stays in the document
     with the smallest id, once. Equal texts are one document, whatever their ids, and keep or lose
     the same lines; different texts under one id are different documents; a NULL id comes last.
-    Empty lines stay. NULL and empty texts are kept as they are, with no lines removed. Columns
+    Empty lines stay. Repeated lines go whatever their share of the text, with two exceptions for
+    document dedup to settle: a near copy of one document loses only boilerplate, and a text of
+    nothing but repeated lines stays whole. NULL and empty texts are kept as they are, with no lines removed. Columns
     named like the new ones are replaced.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("x"), F.col(text_col).alias("text"))
-    at = F.struct(F.col("id").isNull().alias("missing"), "id", "x")
+    at = F.struct(F.col("id").isNull().alias("missing"), "id", "x", F.octet_length("text").alias("size"))
     lines = texts.select("x", at.alias("at"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("line")).where("line <> ''")
     lines = lines.select("x", "at", F.xxhash64("line").alias("print"), (F.octet_length("line") >= NEAR_FROM).alias("long"))
     # Counted after equal texts are taken together.
@@ -145,9 +149,9 @@ def dedup_lines(docs: DataFrame, common_in: int = COMMON_IN, short_common_in: in
     repeated = firsts.join(near, "print", "left").where(enough)
     # An earlier line within two edits takes the place of the first equal one.
     source = F.coalesce("earlier", "first")
-    repeated = repeated.select("print", source["x"].alias("of"))
+    repeated = repeated.select("print", "n", source["x"].alias("of"), source["size"].alias("size"))
     marks = lines.select("x", "print").distinct().join(repeated, "print")
-    marks = marks.groupBy("x").agg(F.collect_list(F.struct("print", "of")).alias("__marks"))
+    marks = marks.groupBy("x").agg(F.collect_list(F.struct("print", "n", "of", "size")).alias("__marks"))
 
     @F.arrow_udf("text string, n_removed int")
     def cut(column: pa.Array, own: pa.Array, marked: pa.Array) -> pa.Array:
@@ -277,6 +281,17 @@ class _Lines(dict):
         return any(line == other or (len(line) >= NEAR_FROM and _near(line, other)) for key in places for other in self.get(key, ()))
 
 
+def _is_copy(lines: list[bytes], marked: list[dict | None], shared: set[int], boilerplate: set[int]) -> bool:
+    """Whether nearly all but the boilerplate is one other document, and nearly all of that."""
+    common = sum(len(lines[n]) for n in boilerplate)
+    by: dict[tuple[int, int], int] = {}
+    for mark, line in ((marked[n], lines[n]) for n in shared):
+        if mark:
+            by[mark["of"], mark["size"]] = by.get((mark["of"], mark["size"]), 0) + len(line)
+    rest = sum(map(len, lines)) - common
+    return any(size >= COPY * rest and size + common >= COPY * other for (_, other), size in by.items())
+
+
 def _cut(text: str | None, own: int, marks: list[dict] | None) -> tuple[str | None, int]:
     """The text without its repeated lines, or None if it stays as it is, and their number."""
     if text is None or marks is None:
@@ -296,7 +311,10 @@ def _cut(text: str | None, own: int, marks: list[dict] | None) -> tuple[str | No
                 gone.add(n)
             else:
                 stay.add(line)
-    if sum(len(lines[n]) for n in gone) > MOST_REMOVED * sum(map(len, lines)):
+    boilerplate = {n for n in gone if marked[n] and marked[n]["n"] >= BOILERPLATE_IN}
+    if _is_copy(lines, marked, gone - boilerplate, boilerplate):
+        gone = boilerplate
+    if all(n in gone for n, line in enumerate(lines) if line):
         gone = set()
     return b"\n".join(line for n, line in enumerate(lines) if n not in gone).decode() if gone else None, len(gone)
 
