@@ -26,10 +26,13 @@ def cut_common_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of documents that near-duplicates connect, keep the one with the smallest id."""
-    groups = shingle_join.near_duplicates(docs)
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti")
+    """Of documents that near-duplicates connect, keep the one with the smallest id, a missing id last."""
+    # Ids may be missing or repeated, so each row has a number of its own.
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = shingle_join.near_duplicates(rows, "__row").select("__row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")
+    kept = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(first).select("first.__row")
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -27,3 +27,17 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert kept[3].keys() <= kept[2].keys() and kept[3]
     last = corpus_pipeline.encode(spark, docs, str(tmp_path)).collect()
     assert len(last) == docs.count() and all(r.decodes for r in last)
+
+
+def test_missing_and_repeated_ids_cost_no_clean_document(spark):
+    random.seed(14)
+    prose = lambda: " ".join("".join(random.choices("aeioulnrst", k=6)) for _ in range(80))
+    a, b, c, d = (prose() for _ in range(4))
+    line = "This line stands in two of the documents."
+    rows = [(1, a), (None, a + " end"), (None, b), (2, c), (2, a + " fin"), (3, d), (3, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (0, b), (2, c), (3, d)])
+    docs = spark.createDataFrame([(1, f"{a}\n{line}"), (None, f"{b}\n{line}"), (None, f"{c}\n{d}")], "doc_id long, text string")
+    cut = {r.text for r in corpus_pipeline.line_dedup.dedup_lines(docs).collect()}
+    assert cut == {f"{a}\n{line}", b, f"{c}\n{d}"}
