@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 
 from tests.llm.test_shingle_join import least_reachable
 from tidemark.llm import vector_graph
@@ -24,3 +25,16 @@ def test_matches_brute_force(spark):
     assert np.mean([found[i].component_id == names[i] for i in range(len(x))]) > 0.99
     assert all(found[i].n_links == 0 and found[i].kept for i in range(9001, 9006))
     assert vector_graph.near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_dense_cluster_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD", 100)
+    monkeypatch.setattr(vector_graph, "BLOCK", 1500)
+    rng = np.random.default_rng(5)
+    x = np.ones((2_000, 64)) + rng.normal(size=(2_000, 64)) * 0.2
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    truth = np.concatenate([(unit[i : i + 1000] @ unit.T >= 0.9).sum(axis=1) - 1 for i in range(0, len(x), 1000)])
+    vectors = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(x)), "embedding": x.tolist()}), "vec_id long, embedding array<double>")
+    found = vector_graph.near_vectors(vectors).toPandas().sort_values("vec_id")
+    assert (found["n_links"].to_numpy() <= truth).all() and found["n_links"].sum() >= 0.99 * truth.sum()
+    assert (found["component_id"] == 0).all()

@@ -7,6 +7,8 @@
 * The lists of a vector from all its shards are united into one graph.
 * Each vector is searched for: greedily from the shard's medoid, then widening over all
   neighbours within range, from there and from the vector itself.
+* Neighbours that share no shard are found block by block: every vector is compared with the
+  shards of a block whose centre and radius allow a link.
 * What is found is verified in double precision, and the recall of the whole is audited against
   brute force for a bounded sample.
 
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,10 @@ COSINE = 0.9
 SHARD = 1000
 MOST_CENTRES = 16_384
 SHARDS_OF_ONE = 3
+#: Pairs that a search holds at a time, however near the vectors of a shard are.
+PAIRS_AT_ONCE = 2**22
+#: Vectors that are broadcast at a time, for all others to be compared with.
+BLOCK = 16_384
 DEGREE = 12
 NEAREST = 48
 ALPHA = 1.2
@@ -71,8 +78,8 @@ def pruned_neighbours(x: np.ndarray) -> list[np.ndarray]:
     return np.split(b, np.searchsorted(a, np.arange(1, n)))
 
 
-def search(x: np.ndarray, lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (each vector, another within range) that the graph leads to."""
+def search(x: np.ndarray, lists: list[np.ndarray], asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (each vector of ``asked``, another within range) that the graph leads to."""
     n = len(x)
     size = np.array([len(v) for v in lists])
     first, flat = np.cumsum(size) - size, np.concatenate([*lists, np.zeros(0, dtype=np.int64)]).astype(np.int64)
@@ -84,7 +91,7 @@ def search(x: np.ndarray, lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarr
 
     here = np.full(n, int(np.argmax(x @ x.mean(axis=0))))
     reached = np.einsum("ij,ij->i", x, x[here])
-    moving = np.arange(n)
+    moving = asked
     while len(moving):
         query, node = around(moving, here[moving])
         same = np.einsum("ij,ij->i", x[query], x[node])
@@ -94,7 +101,7 @@ def search(x: np.ndarray, lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarr
         moving = query[better]
         here[moving], reached[moving] = node[better], same[better]
 
-    seen = np.unique(np.concatenate((np.arange(n) * n + here, np.arange(n) * (n + 1))))
+    seen = np.unique(np.concatenate((asked * n + here[asked], asked * (n + 1))))
     edge, found = seen, []
     while len(edge):
         query, node = edge // n, edge % n
@@ -108,6 +115,17 @@ def search(x: np.ndarray, lists: list[np.ndarray]) -> tuple[np.ndarray, np.ndarr
     return every // n, every % n
 
 
+def _names(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` places the smallest that the pairs lead to."""
+    name, before = np.arange(n), None
+    while before is None or (name != before).any():
+        before = name.copy()
+        np.minimum.at(name, a, before[b])
+        np.minimum.at(name, b, before[a])
+        name = name[name]
+    return name
+
+
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", least_recall: float = LEAST_RECALL) -> DataFrame:
     """One row per row of ``vectors``: its id, ``n_links``, ``component_id`` (the smallest id that
     links lead to) and ``kept`` (whether that is its own).
@@ -153,22 +171,28 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         for near in part["neighbours"]:
             at = np.minimum(np.searchsorted(ids, near), len(ids) - 1)
             lists.append(at[ids[at] == near])
-        a, b = search(x, lists)
-        # A pair counts in the first shard that both are in.
         own = np.stack([np.pad(s, (0, SHARDS_OF_ONE - len(s)), constant_values=-1) for s in part["shards"]])
-        shard = part["shard"].iloc[0]
-        earlier = ((own[a][:, :, None] == own[b][:, None, :]) & (own[a] >= 0)[:, :, None] & (own[a] < shard)[:, :, None]).any(axis=(1, 2))
-        counts = np.bincount(a[~earlier], weights=part["weight"].to_numpy()[b[~earlier]], minlength=len(ids))
-        name, before = np.arange(len(ids)), None
-        while before is None or (name != before).any():
-            before = name.copy()
-            np.minimum.at(name, a, before[b])
-            np.minimum.at(name, b, before[a])
-            name = name[name]
+        shard, weight = part["shard"].iloc[0], part["weight"].to_numpy()
+        counts, name = np.zeros(len(ids)), np.arange(len(ids))
+        step = max(1, PAIRS_AT_ONCE // len(ids))
+        for start in range(0, len(ids), step):
+            a, b = search(x, lists, np.arange(start, min(start + step, len(ids))))
+            # What was connected before stays so.
+            name = _names(np.concatenate((a, np.arange(len(ids)))), np.concatenate((b, name)), len(ids))
+            # A pair counts in the first shard that both are in.
+            earlier = np.zeros(len(a), dtype=bool)
+            for c in range(SHARDS_OF_ONE):
+                before = (own[a, c] >= 0) & (own[a, c] < shard)
+                for d in range(SHARDS_OF_ONE):
+                    earlier |= before & (own[a, c] == own[b, d])
+            counts += np.bincount(a[~earlier], weights=weight[b[~earlier]], minlength=len(ids))
         return pd.DataFrame({"node": ids, "links": counts.astype(np.int64), "name": ids[name]})
 
     found = members.join(graph, "node").groupBy("shard").applyInPandas(find, "node long, links long, name long")
     found = stored(found, "vector_links")
+    if len(picked) > SHARDS_OF_ONE:
+        for part in range(-(-n // BLOCK)):
+            found = found.union(_across(dealt, dealt.where(F.pmod(F.xxhash64("node"), F.lit(-(-n // BLOCK))) == part), centres))
     joined = components(found.select(F.col("node").alias("a"), F.col("name").alias("b")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     _audit(nodes, counts, least_recall)
@@ -182,6 +206,46 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     return every.select(F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def _across(dealt: DataFrame, block: DataFrame, centres: Broadcast) -> DataFrame:
+    """Links of all vectors with those of ``block`` that they share no shard with."""
+    held = block.select("node", "v", "weight", "shards").toPandas()
+    x = _unit(held["v"]) if len(held) else np.zeros((0, centres.value.shape[1]))
+    home = np.argmax(x.astype(np.float32) @ centres.value.T, axis=1)
+    order = np.argsort(home, kind="stable")
+    sent = block.sparkSession.sparkContext.broadcast((x[order], home[order], held["node"].to_numpy()[order], held["weight"].to_numpy()[order], np.array(held["shards"].tolist())[order]))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        x, home, nodes, weights, shards = sent.value
+        starts = np.flatnonzero(np.diff(home, prepend=-1))
+        parts = []
+        for a, b in zip(starts, [*starts[1:], len(home)]):
+            centre = centres.value[home[a]].astype(np.float64)
+            parts.append((a, b, centre, np.arccos(np.clip((x[a:b] @ centre).min(), -1, 1)) + np.arccos(COSINE) + 1e-3))
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1024):
+                rows = batch.slice(start, 1024).to_pandas()
+                y, ids, own = _unit(rows["v"]), rows["node"].to_numpy(), np.array(rows["shards"].tolist())
+                for a, b, centre, reach in parts:
+                    asked = np.flatnonzero(np.arccos(np.clip(y @ centre, -1, 1)) <= reach)
+                    i, j = np.nonzero(y[asked] @ x[a:b].T >= COSINE)
+                    i, j = asked[i], j + a
+                    apart = np.ones(len(i), dtype=bool)
+                    for c in range(SHARDS_OF_ONE):
+                        for d in range(SHARDS_OF_ONE):
+                            apart &= own[i, c] != shards[j, d]
+                    i, j = i[apart], j[apart]
+                    if not len(i):
+                        continue
+                    # Each vector counts its own side of a link; the other side is counted where it asks.
+                    every = np.concatenate((ids, nodes[a:b]))
+                    links = np.bincount(i, weights=weights[j], minlength=len(every)).astype(np.int64)
+                    name = _names(i, j - a + len(ids), len(every))
+                    told = np.unique(np.concatenate((i, j - a + len(ids))))
+                    yield pa.RecordBatch.from_arrays([pa.array(c[told]) for c in (every, links, every[name])], names=["node", "links", "name"])
+
+    return stored(dealt.select("node", "v", "shards").mapInArrow(compare, "node long, links long, name long"), "links_across")
+
+
 def _audit(nodes: DataFrame, counts: DataFrame, least: float) -> None:
     """Compare the links of at most ``AUDITED`` vectors, linked ones first, with brute force over all."""
     linked = counts.orderBy((F.col("links") == 0), F.xxhash64("node")).limit(AUDITED)
