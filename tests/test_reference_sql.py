@@ -33,6 +33,14 @@ QUERIES = {
     "history_changes_per_day": person.history_changes_per_day,
     "history_versions_per_key": person.history_versions_per_key,
     "history_gaps": person.history_gaps,
+    "history_value_changes": person.history_value_changes,
+    "history_repair": person.history_repair,
+    "history_rollback": person.history_rollback,
+    "history_remove_false_changes": person.history_remove_false_changes,
+    "persons_per_day": person.persons_per_day,
+    "events_with_person_version": person.events_with_person_version,
+    "resent_files": feeds.resent_files,
+    "daily_station_report": feeds.daily_station_report,
     "batch_rejects_per_day": person.batch_rejects_per_day,
     "history_changes_between_days": person.history_changes_between_days,
     "count_by_group": reports.count_by_group,

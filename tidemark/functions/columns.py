@@ -48,3 +48,10 @@ def with_suffix(df: DataFrame, columns: Sequence[str] | None = None, suffix: str
 def without_suffix(df: DataFrame, suffix: str = SUFFIX) -> DataFrame:
     """Strip ``suffix`` from every column that carries it."""
     return df.withColumnsRenamed({c: c[: -len(suffix)] for c in df.columns if c.endswith(suffix)})
+
+
+def row_hashes(columns: Sequence[str]) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of the values of ``columns``. A hash by itself skips NULLs, so
+    which columns are NULL is hashed as well: a value that moves to the next column changes both."""
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    return F.xxhash64(*columns, nulls), F.xxhash64(F.lit(1), *columns, nulls)

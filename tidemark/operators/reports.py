@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.columns import row_hashes
+
 
 def count_by_group(df: DataFrame, group_col: str, counted_col: str) -> DataFrame:
     """Non-NULL values of ``counted_col`` per ``group_col`` group, as ``count_<counted_col>``.
@@ -60,3 +62,23 @@ def sort_global(df: DataFrame, column: str) -> DataFrame:
     """
     tie = F.xxhash64(*[F.col(c) for c in df.columns])
     return df.orderBy(F.col(column).asc_nulls_first(), tie)
+
+
+def daily_report(
+    rows: DataFrame, content: Sequence[str], id_col: str, group_col: str, time_col: str, sum_col: str, landed_col: str
+) -> DataFrame:
+    """Per day of ``time_col`` and group: how many distinct rows, the sum of ``sum_col`` and how many
+    landed ``late``, that is first on a later day.
+
+    Rows equal in ``content`` are one, in whatever files and however often they came, so a file sent
+    again under a new name changes nothing. Rows are told apart by their id and two hashes; long texts
+    are not shuffled.
+    """
+    x, y = row_hashes(content)
+    day = F.to_date(time_col)
+    once = rows.groupBy(F.col(id_col), day.alias("day"), F.col(group_col), F.col(sum_col), x.alias("__x"), y.alias("__y"))
+    once = once.agg(F.min(landed_col).alias("__landed"))
+    late = F.count_if(F.to_date("__landed") > F.col("day"))
+    return once.groupBy("day", group_col).agg(
+        F.count("*").alias("rows"), F.sum(F.col(sum_col).cast("long")).alias(f"{sum_col}_sum"), late.alias("late")
+    )

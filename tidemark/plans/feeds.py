@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import END_COL, OPEN_END
-from tidemark.operators import reports, scd2
+from tidemark.operators import reports, resends, scd2
 from tidemark.plans import person
 from tidemark.plans.reports import CENSUS_REPORT, SURVIVED
 from tidemark.plans.tables import table
@@ -161,3 +161,22 @@ def overwrite_survival_by_class(spark: SparkSession, target: str, root: str, run
     return spark.table(target)
 
 
+# ----------------------------------------------------------------------------- resent files
+
+
+def resent_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed reading files that repeat an earlier file under a new name."""
+    return resends.resent_files(table(spark, root, "readings"), READING_SCHEMA.fieldNames())
+
+
+def daily_station_report(spark: SparkSession, root: str) -> DataFrame:
+    """Readings per station and day of measurement, written to a report table.
+
+    The whole report is written anew, so days reported before are restated when late readings land.
+    """
+    report = reports.daily_report(table(spark, root, "readings"), READING_SCHEMA.fieldNames(), "reading_id", "station", "seen", "qty", "landed_at")
+    report = report.select("day", "station", F.col("rows").alias("readings"), "qty_sum", "late")
+    folder = new_folder(spark, "reports", "daily_station_report")
+    target = f"{tables.new_database(spark, folder)}.daily_station_report"
+    tables.create_table(spark, target, report.schema)
+    return tables.overwrite_report(report, target)

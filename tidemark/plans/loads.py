@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import uuid
 from dataclasses import dataclass, field
 
@@ -23,9 +24,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.columns import END_COL, START_COL, as_date
+from tidemark.functions.columns import END_COL, OPEN_END, START_COL, as_date
 from tidemark.functions.dates import stamp_run_date
 from tidemark.operators import scd2
+from tidemark.operators.history import repair, rolled_back, set_aside
 from tidemark.sinks import tables
 from tidemark.streaming.files import append_files, file_stream, landing_day, run_available
 
@@ -187,26 +189,30 @@ def merge_day(
        this call; partitions ``run_date`` and ``9999-12-31`` are then pointed at the staged
        folders (no second write of the current slice).
 
-    ``batch_id`` names a batch that may be delivered again after a failure. If its merge was
-    staged before, the same folder is published again and nothing is merged; its rejected rows
-    are quarantined once. Without it every call is a batch of its own.
+    ``batch_id`` names a batch that may be delivered again after a failure. It keeps the run date
+    that it was first merged under, whatever the date of the retry: the changes happened then, and
+    partitions published before the failure carry that date. If its merge was staged before, the
+    same folder is published again and nothing is merged; its rejected rows are quarantined once.
+    Without it every call is a batch of its own.
 
     A run date earlier than a stored open start fails the staging job, before any publish.
     Returns the staged rows.
     """
-    day = as_date(run_date)
     hist = spark.table(history.name)
     values = [c for c in hist.columns if c not in (*history.key, START_COL, END_COL)]
     flag = history.flag_col if flagged else None
-    batch_folder = f"{history.staging}/{day.isoformat()}/{batch_id or uuid.uuid4().hex}"
+    batch_folder = f"{history.staging}/{batch_id or uuid.uuid4().hex}"
+    begun = _noted(spark, f"{batch_folder}/begun")
+    retried = begun is not None
+    if not retried:
+        begun = f"{as_date(run_date).isoformat()} {dt.datetime.now(dt.timezone.utc):%Y-%m-%d %H:%M:%S.%f+00:00}"
+        _note(spark, f"{batch_folder}/begun", begun)
+    first_date, stamp = begun.split(" ", 1)
+    day = as_date(first_date)
     done = _noted(spark, f"{batch_folder}/done")
     if done:
         tables.publish_history_partitions(spark, history.name, done, day)
         return spark.read.parquet(done)
-    begun = _noted(spark, f"{batch_folder}/begun")
-    stamp = begun or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f+00:00")
-    if not begun:
-        _note(spark, f"{batch_folder}/begun", stamp)
     # Each attempt stages below a folder of its own, so nothing half-written is read or replaced.
     folder = f"{batch_folder}/{uuid.uuid4().hex}"
     # The delivery is parsed once; the checks and the merge read the staged copy.
@@ -216,7 +222,7 @@ def merge_day(
     quarantined = rejected.select(
         *delivered.columns, "reason", F.lit(day).alias("run_date__"), F.lit(stamp).cast("timestamp").alias("quarantined_at")
     )
-    before = begun and spark.catalog.tableExists(history.quarantine) and not (
+    before = retried and spark.catalog.tableExists(history.quarantine) and not (
         spark.table(history.quarantine).where(F.col("quarantined_at") == F.lit(stamp).cast("timestamp")).isEmpty()
     )
     if not before:
@@ -253,7 +259,9 @@ def load_scd2(
 ) -> None:
     """Daily SCD2 load: the files landed since the last run are the batch of ``run_date``.
 
-    The history table is created when absent, so the first batch loads as all inserts.
+    The history table is created when absent, so the first batch loads as all inserts. A load
+    that stopped midway is finished first, under its own run date, when the next one starts; the
+    files that landed since are a batch of their own.
     """
     bootstrap_history(spark, history, landing.schema)
 
@@ -301,7 +309,50 @@ def stream_scd2(spark: SparkSession, landing: Landing, history: HistoryTable, fl
         days = [r[0] for r in batch.select("landing_day__").distinct().orderBy("landing_day__").collect()]
         for day in days:
             rows = batch.where(F.col("landing_day__") == F.lit(day)).drop("landing_day__")
-            merge_day(spark, history, rows, day, flagged, batch_id=_batch_name(landing, batch_id))
+            merge_day(spark, history, rows, day, flagged, batch_id=f"{_batch_name(landing, batch_id)}-{day}")
 
     run_available(stream, landing.checkpoint, apply)
     _refresh(spark, history.name)
+
+
+# ----------------------------------------------------------------------------- mending a history
+
+
+def roll_back_history(spark: SparkSession, history: HistoryTable, day, request: str) -> None:
+    """Undo every load after ``day``: the table then holds what it held at the end of that day.
+
+    The versions that were open then are staged first; the open partition is pointed at them, and
+    partitions that end later are dropped from the table. Partitions up to ``day`` are not written,
+    save those that hold a version which starts after it (one that ends before it starts).
+
+    ``request`` names this rollback. If it stops midway, the same request finishes it from the
+    staged rows; a rollback after further loads is a new request.
+    """
+    day = as_date(day)
+    folder = f"{history.staging}/rollback-{request}"
+    done = _noted(spark, f"{folder}/done")
+    if done is None:
+        stored = spark.table(history.name)
+        start, end = F.col(START_COL), F.col(END_COL)
+        inverted = stored.where((end <= F.lit(day)) & (start > F.lit(day))).select(END_COL).distinct()
+        faulty = [r[0] for r in inverted.collect()]
+        changed = stored.where((end > F.lit(day)) | end.isin(faulty)) if faulty else stored.where(end > F.lit(day))
+        # Each attempt stages below a folder of its own, so nothing half-written is published.
+        staged = tables.stage_partitions(rolled_back(changed, day), f"{folder}/{uuid.uuid4().hex}")
+        done = json.dumps({"staged": staged, "rewritten": [d.isoformat() for d in faulty]})
+        _note(spark, f"{folder}/done", done)
+    plan = json.loads(done)
+    later = [e for e in tables.partition_ends(spark, history.name) if day < e < OPEN_END]
+    tables.publish_partitions(spark, history.name, plan["staged"], [OPEN_END, *map(as_date, plan["rewritten"]), *later])
+
+
+def repair_history(spark: SparkSession, damaged: DataFrame, repaired: HistoryTable) -> None:
+    """Write the mended rows of ``damaged`` as the new table ``repaired``, partitioned by ``end_date__``,
+    and the rows that cannot be placed to its quarantine table.
+
+    The damaged table stays as it is, so a repair that stops is started again with a new target, and
+    readers move over once the result has been checked.
+    """
+    (key,) = repaired.key
+    tables.append_rows(set_aside(damaged, key), repaired.quarantine, repaired.quarantine_location)
+    store_history(spark, repaired, repair(damaged, key))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import as_date, with_suffix
 from tidemark.operators import history as hist
 from tidemark.operators import scd2
+from tidemark.operators.point_in_time import with_version_on_day
+from tidemark.plans import loads
 from tidemark.plans.tables import table
 from tidemark.sinks import tables
 from tidemark.workspace import new_folder
@@ -27,6 +29,8 @@ FIRST_RUN_DATE = "2024-03-01"
 AS_OF_DAY = "2023-06-30"
 HISTORY_COLUMNS = ("id", "name", "age", "address", "start_date__", "end_date__")
 BATCH_COLUMNS = ("id", "name", "age", "address", "flag")
+#: Web users are numbered by blocks of so many person ids, from a first id on.
+FIRST_USER_ID, IDS_PER_USER = 100_000, 7
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:
@@ -181,3 +185,63 @@ def batch_rejects_per_day(spark: SparkSession, root: str) -> DataFrame:
 def history_changes_between_days(spark: SparkSession, root: str, first=AS_OF_DAY, second="2023-12-31") -> DataFrame:
     """Keys whose valid person versions differ between two days."""
     return hist.changes_between(history(spark, root), first, second, KEY)
+
+
+def history_value_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Field-level audit: which value of which person changed on which day, from what to what."""
+    return hist.value_changes(history(spark, root), VALUES, KEY)
+
+
+def persons_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Head count over time: persons with a valid version, for each day on which versions start or end."""
+    return hist.keys_per_day(history(spark, root), KEY, "persons")
+
+
+# ----------------------------------------------------------------------------- mending and using the history
+
+
+def history_remove_false_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The person history without changes that never happened, as a new table partitioned by end date."""
+    folder = new_folder(spark, "cleaned", "person_history")
+    cleaned = f"{tables.new_database(spark, folder)}.person_history"
+    tables.store_partitioned(spark, cleaned, hist.without_false_changes(history(spark, root), KEY), f"{folder}/person_history")
+    return spark.table(cleaned).select(*HISTORY_COLUMNS)
+
+
+def _own_table(spark: SparkSession, purpose: str) -> loads.HistoryTable:
+    """A history table that does not exist yet, in a fresh database below the session's shared folder."""
+    folder = new_folder(spark, purpose, "person_history")
+    database = tables.new_database(spark, folder)
+    return loads.HistoryTable(
+        name=f"{database}.person_history",
+        location=f"{folder}/person_history",
+        staging=f"{folder}/staging",
+        quarantine=f"{database}.person_history_rejects",
+        quarantine_location=f"{folder}/person_history_rejects",
+    )
+
+
+def history_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The mended person history, as a new table; rows that cannot be placed go to a quarantine
+    table beside it."""
+    repaired = _own_table(spark, "repair")
+    loads.repair_history(spark, history(spark, root), repaired)
+    return spark.table(repaired.name).select(*HISTORY_COLUMNS)
+
+
+def history_rollback(spark: SparkSession, root: str, day=AS_OF_DAY) -> DataFrame:
+    """The person history as it stood at the end of ``day``: a copy of the table, rolled back."""
+    copy = _own_table(spark, "rollback")
+    loads.store_history(spark, copy, history(spark, root))
+    loads.roll_back_history(spark, copy, day, request="copy")
+    return spark.table(copy.name).select(*HISTORY_COLUMNS)
+
+
+def events_with_person_version(spark: SparkSession, root: str) -> DataFrame:
+    """Every web event with the person's values as they were on the day of the event."""
+    # Rounded down, for ids below the first one too.
+    user = F.expr(f"({KEY} - {FIRST_USER_ID} - pmod({KEY} - {FIRST_USER_ID}, {IDS_PER_USER})) div {IDS_PER_USER}")
+    versions = history(spark, root).withColumn("user_id", user)
+    events = table(spark, root, "events").select("event_id", "ts", "user_id", "event_type", "value")
+    dated = events.withColumn("day", F.to_date("ts"))
+    return with_version_on_day(dated, versions, "user_id", "day", ("id", "name", "age", "address", "start_date__")).drop("day")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,14 +73,20 @@ def _partition_folders(spark: SparkSession, path: str) -> set[str]:
 
 
 def publish_history_partitions(spark: SparkSession, table: str, staged_path: str, run_date: str | dt.date) -> None:
-    """Make partitions ``end_date__ = run_date`` and ``9999-12-31`` of ``table`` hold exactly
-    the staged rows of each, by pointing them at the staged folders (catalog operations,
-    no data rewritten); a partition with no staged rows is removed from the table, its
-    files left in place. Every other partition is untouched. Publishing the same staged
-    folder again gives the same table, so an interrupted publish is simply retried.
+    """Make partitions ``end_date__ = run_date`` and ``9999-12-31`` of ``table`` hold exactly the
+    staged rows of each; see :func:`publish_partitions`."""
+    publish_partitions(spark, table, staged_path, (as_date(run_date), OPEN_END))
+
+
+def publish_partitions(spark: SparkSession, table: str, staged_path: str, ends: Iterable[dt.date]) -> None:
+    """Make the partitions of ``table`` that end on ``ends`` hold exactly the staged rows of each, one
+    after the other, by pointing them at the staged folders (catalog operations, no data
+    rewritten); a partition with no staged rows is removed from the table, its files left in
+    place. Every other partition is untouched. Publishing the same staged folder again gives
+    the same table, so an interrupted publish is simply retried.
     """
     present = _partition_folders(spark, staged_path)
-    for end in (as_date(run_date), OPEN_END):
+    for end in ends:
         folder = f"{END_COL}={end.isoformat()}"
         spec = f"{END_COL} = DATE '{end.isoformat()}'"
         if folder in present:
@@ -91,6 +98,11 @@ def publish_history_partitions(spark: SparkSession, table: str, staged_path: str
     spark.catalog.refreshTable(table)
 
 
+def partition_ends(spark: SparkSession, table: str) -> list[dt.date]:
+    """The end dates that ``table`` has partitions for, from the catalog."""
+    return sorted(as_date(r["partition"].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
+
+
 def overwrite_history_partitions(spark: SparkSession, table: str, staged: DataFrame, run_date: str | dt.date) -> None:
     """The same publish by rewriting: ``INSERT OVERWRITE`` each of the two partitions with a
     static partition spec (for catalogs that cannot re-point a partition)."""
