@@ -197,6 +197,46 @@ def test_old_files_are_taken(spark, tmp_path):
     assert spark.table(f"{db}.t").count() == 4
 
 
+def _stop_after(real):
+    def stop(*args, **kwargs):
+        real(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    return stop
+
+
+def _stop_after_first_partition(real):
+    def stop(spark, table, staged, ends):
+        real(spark, table, staged, list(ends)[:1])
+        raise RuntimeError("stopped")
+
+    return stop
+
+
+STOPS = [("append_rows", _stop_after), ("stage_partitions", _stop_after), ("publish_partitions", _stop_after_first_partition), ("publish_partitions", _stop_after)]
+
+
+@pytest.mark.parametrize("step, stopped", STOPS)
+def test_load_stopped_and_retried_the_next_day_keeps_both_dates(spark, tmp_path, monkeypatch, step, stopped):
+    landing, history, folder = _small_feed(spark, tmp_path)
+    loads.load_scd2(spark, landing, history, "2024-03-01")
+    (folder / "b.psv").write_text("id|name|flag\n1|Ada B.|u\n2||d\n|Nobody|i\n")
+    with monkeypatch.context() as broken:
+        broken.setattr(tables, step, stopped(getattr(tables, step)))
+        with pytest.raises(Exception, match="stopped"):
+            loads.load_scd2(spark, landing, history, "2024-03-02")
+    (folder / "c.psv").write_text("id|name|flag\n1|Ada C.|u\n|Nobody|i\n")
+    loads.load_scd2(spark, landing, history, "2024-03-03")
+    found = sorted((r.id, r.name, str(r.start_date__), str(r.end_date__)) for r in spark.table(history.name).collect())
+    assert found == [
+        (1, "Ada", "2024-03-01", "2024-03-02"),
+        (1, "Ada B.", "2024-03-02", "2024-03-03"),
+        (1, "Ada C.", "2024-03-03", "9999-12-31"),
+        (2, "Bo", "2024-03-01", "2024-03-02"),
+    ]
+    assert sorted(str(r[0]) for r in spark.table(history.quarantine).select("run_date__").collect()) == ["2024-03-01", "2024-03-02", "2024-03-03"]
+
+
 @pytest.mark.parametrize("step", ["append_rows", "stage_partitions", "publish_history_partitions"])
 def test_interrupted_merge_ends_as_if_it_never_stopped(spark, tmp_path, monkeypatch, step):
     landing, history, folder = _small_feed(spark, tmp_path)

@@ -222,6 +222,7 @@ def merge_day(
     quarantined = rejected.select(
         *delivered.columns, "reason", F.lit(day).alias("run_date__"), F.lit(stamp).cast("timestamp").alias("quarantined_at")
     )
+    _refresh(spark, history.quarantine)
     before = retried and spark.catalog.tableExists(history.quarantine) and not (
         spark.table(history.quarantine).where(F.col("quarantined_at") == F.lit(stamp).cast("timestamp")).isEmpty()
     )
@@ -269,7 +270,8 @@ def load_scd2(
         merge_day(spark, history, batch, run_date, flagged, batch_id=_batch_name(landing, batch_id))
 
     run_available(landing.stream(spark), landing.checkpoint, apply)
-    _refresh(spark, history.name)
+    for table in (history.name, history.quarantine):
+        _refresh(spark, table)
 
 
 def run_load(
@@ -312,7 +314,8 @@ def stream_scd2(spark: SparkSession, landing: Landing, history: HistoryTable, fl
             merge_day(spark, history, rows, day, flagged, batch_id=f"{_batch_name(landing, batch_id)}-{day}")
 
     run_available(stream, landing.checkpoint, apply)
-    _refresh(spark, history.name)
+    for table in (history.name, history.quarantine):
+        _refresh(spark, table)
 
 
 # ----------------------------------------------------------------------------- mending a history
