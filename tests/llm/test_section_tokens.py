@@ -1,6 +1,8 @@
+import random
+
 import numpy as np
 
-from tidemark.llm.bpe_transducer import encode_and_decode, vocabulary
+from tidemark.llm.bpe_transducer import Pieces, Transducer, encode_and_decode, parse_ranks, vocabulary
 from tidemark.llm.section_tokens import attribute, section_tokens
 
 
@@ -25,3 +27,31 @@ def test_sections_add_up_to_the_whole_document(spark):
     assert [r.section for r in found if r.doc_id == 1] == [0, 1, 2, 3, 4]
     assert len([r for r in found if r.doc_id == 2]) == 2
     assert section_tokens(docs.limit(0), ranks).count() == 0
+
+
+def test_every_section_matches_single_tokens(spark):
+    """Each token is laid over its text and given to the section that holds most of its bytes."""
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(["a", "word", " ", "\n", "\n\n", "  ", "é", "漢", "1", "."], k=rng.randint(0, 80))) for _ in range(150)]
+    ranks = vocabulary(spark)
+    found = section_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks, r"\n").collect()
+    got = {i: [] for i in range(len(texts))}
+    for r in sorted(found, key=lambda r: (r.doc_id, r.section)):
+        got[r.doc_id].append((r.n_bytes, r.n_tokens, r.n_crossing))
+    by_rank = {rank: token for token, rank in parse_ranks(ranks.value).items()}
+    pieces, crossed = Pieces(Transducer(parse_ranks(ranks.value))), 0
+    for i, text in enumerate(texts):
+        data = text.encode()
+        sections = data.splitlines(keepends=True) if data else [b""]
+        owner = [n for n, s in enumerate(sections) for _ in s]
+        want = [[len(s), 0, 0] for s in sections]
+        at = 0
+        for rank in np.frombuffer(pieces.pack(text), dtype="<u4").tolist():
+            own = owner[at : at + len(by_rank[rank])]
+            most = max(sorted(set(own)), key=own.count)
+            want[most][1] += 1
+            want[most][2] += len(set(own)) > 1
+            crossed += len(set(own)) > 1
+            at += len(own)
+        assert got[i] == [tuple(w) for w in want]
+    assert crossed > 10

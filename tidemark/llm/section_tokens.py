@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm.bpe_transducer import _pieces, vocabulary
+from tidemark.llm.bpe_transducer import SPLIT, parse_ranks, vocabulary
 from tidemark.llm.tables import read
 
 #: A section ends with each line break.
@@ -24,6 +26,24 @@ LINES = r"\n"
 COUNTS = {"section": pa.int32(), "n_bytes": pa.int64(), "n_tokens": pa.int64(), "n_crossing": pa.int64()}
 
 
+@lru_cache(1)
+def _tokenizer(ranks: Broadcast) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The tokenizer of a rank file, and the bytes of each token. A worker keeps the last one."""
+    known = parse_ranks(ranks.value)
+    size = np.zeros(max(known.values()) + 1, dtype=np.int64)
+    for token, rank in known.items():
+        size[rank] = len(token)
+    return tiktoken.Encoding("ranks", pat_str=SPLIT.pattern, mergeable_ranks=known, special_tokens={}), size
+
+
+def _byte_offsets(text: str, at: np.ndarray) -> np.ndarray:
+    """Places in the UTF-8 form of ``text`` of the characters ``at`` (its end included)."""
+    if text.isascii():
+        return at
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    return np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))[at]
+
+
 def attribute(token_ends: np.ndarray, section_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Tokens per section, and how many of them cross a border, from ascending end offsets."""
     starts = np.concatenate(([0], token_ends))[:-1]
@@ -47,10 +67,7 @@ def section_tokens(docs: DataFrame, ranks: Broadcast, section_end: str = LINES,
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, ends = _pieces(ranks), re.compile(section_end)
-        size = np.zeros(max(pieces.transducer.tokens) + 1, dtype=np.int64)
-        for rank, token in pieces.transducer.tokens.items():
-            size[rank] = len(token)
+        (tokenizer, size), ends = _tokenizer(ranks), re.compile(section_end)
         for batch in batches:
             rows, counts = [], []
             for i, value in enumerate(batch.column(1)):
@@ -58,9 +75,9 @@ def section_tokens(docs: DataFrame, ranks: Broadcast, section_end: str = LINES,
                 cuts = [m.end() for m in ends.finditer(text) if m.end() > m.start()]
                 if not cuts or cuts[-1] < len(text):
                     cuts.append(len(text))
-                sizes = np.array([len(text[a:b].encode()) for a, b in zip([0, *cuts], cuts)], dtype=np.int64)
-                token_ends = np.cumsum(size[np.frombuffer(pieces.pack(text), dtype="<u4")])
-                counts.append((np.arange(len(cuts)), sizes, *attribute(token_ends, np.cumsum(sizes))))
+                section_ends = _byte_offsets(text, np.array(cuts, dtype=np.int64))
+                token_ends = np.cumsum(size[tokenizer.encode_to_numpy(text, disallowed_special=())])
+                counts.append((np.arange(len(cuts)), np.diff(section_ends, prepend=0), *attribute(token_ends, section_ends)))
                 rows.append(np.full(len(cuts), i))
             if rows:
                 ids = batch.column(0).take(pa.array(np.concatenate(rows)))
