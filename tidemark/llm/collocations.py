@@ -38,7 +38,8 @@ TOP = 2000
 SCALE = 1_000_000
 #: A first frontier holds so many times the phrases wanted; each next one so many times more.
 WIDER = 2
-SLICE_BYTES = 2**23
+SLICE_BYTES = 2**22
+BATCH_ROWS = 2**15
 
 #: 0: part of a word, 1: between words, 2: between pieces, which phrases never cross.
 KIND = np.zeros(256, dtype=np.uint8)
@@ -82,6 +83,11 @@ def _numbered(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy().astype(np.int64), piece
 
 
+def _small(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in batches that Spark holds in little memory."""
+    return (batch.slice(i, BATCH_ROWS) for i in range(0, batch.num_rows, BATCH_ROWS))
+
+
 def _ids(words: pa.Array, seed: int) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(w, seed=seed) for w in words.to_pylist()), dtype=np.uint64, count=len(words))
 
@@ -100,7 +106,7 @@ def _count_words(texts: DataFrame, seed: int) -> DataFrame:
         for lang, words, code, _ in _slices(batches):
             n = np.bincount(code, minlength=len(words))
             columns = [pa.array([lang] * len(words), pa.string()), words.cast(pa.string()), pa.array(_ids(words, seed).view(np.int64)), pa.array(n)]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "word", "x", "n"])
+            yield from _small(pa.RecordBatch.from_arrays(columns, names=["lang", "word", "x", "n"]))
 
     counted = texts.mapInArrow(count, "lang string, word string, x long, n long")
     return stored(counted.groupBy("lang", "word", "x").agg(F.sum("n").alias("n")), "word_counts")
@@ -126,7 +132,8 @@ def _count_phrases(texts: DataFrame, seed: int, names: str, wanted: Callable[[np
                 key = key * len(words) + code[at + j]
             _, first, n = np.unique(key, return_index=True, return_counts=True)
             found = [pa.array(ids[code[at[first] + j]].view(np.int64)) for j in range(length)]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.string()), *found, pa.array(n)], names=["lang", *names, "n"])
+            columns = [pa.array([lang] * len(n), pa.string()), *found, pa.array(n)]
+            yield from _small(pa.RecordBatch.from_arrays(columns, names=["lang", *names, "n"]))
 
     kind = ", ".join(f"{c} long" for c in names)
     counted = texts.mapInArrow(count, f"lang string, {kind}, n long").groupBy("lang", *names).agg(F.sum("n").alias("a"))
@@ -170,10 +177,12 @@ def collocations(docs: DataFrame, top: int = TOP, text_col: str = "text", lang_c
     settled, width = [], top * WIDER
     while not pairs.isEmpty():
         best = pairs.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score")))).where(F.col("place") <= width)
-        floors = best.groupBy("lang").agg(F.when(F.count("*") == width, F.min("score")).otherwise(0).alias("floor"))
+        # One row per language; stored, so that Spark knows how small it is and moves no pairs to join it.
+        floors = stored(best.groupBy("lang").agg(F.when(F.count("*") == width, F.min("score")).otherwise(0).alias("floor")), "score_floors")
         open_pairs = stored(pairs.join(floors, "lang"), "open_pairs")
-        found = stored(_survivors(texts.join(floors, "lang", "left_semi"), seed, open_pairs), "surviving_phrases")
+        found = stored(_survivors(texts, seed, open_pairs), "surviving_phrases")
         done = found.groupBy("lang", "floor").count().where((F.col("count") >= top) | (F.col("floor") == 0)).select("lang")
+        done = stored(done, "settled_languages")
         settled.append(found.join(done, "lang", "left_semi").drop("floor"))
         pairs = stored(pairs.join(done, "lang", "left_anti"), "unsettled_pairs")
         width *= WIDER * WIDER
