@@ -56,6 +56,24 @@ def test_matches_all_pairs(spark):
     assert all(found[i].n_shingles == len(s) for i, s in enumerate(sets))
 
 
+def test_long_lists_of_unrelated_and_related_members(spark):
+    """Many documents hold one long passage and little else, so that some just reach the limit."""
+    random.seed(12)
+    word = lambda: "".join(random.choices("abcdefgh", k=5))
+    passages = [[word() for _ in range(n)] for n in (40, 60)]
+    texts = []
+    for i in range(90):
+        passage = passages[i % 2]
+        texts.append(" ".join([word() for _ in range(random.randint(0, 9))] + passage + [word() for _ in range(random.randint(0, 9))]))
+    texts += [" ".join(passages[0] + passages[1][:k]) for k in range(0, 30, 3)]
+    sets = [shingle_set(t) for t in texts]
+    near = [(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    want = least_reachable(range(len(texts)), near)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == want
+    assert 2 < len(set(want.values())) < 90
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, None), (2, "g")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -7,10 +7,14 @@ These prefixes are the only thing that is joined:
   gives the same links; a good one keeps passages that many documents hold out of the prefixes.
 * Documents with the same prefix and set size form a group, which sends its prefix once. Only
   shingles in the prefixes of two groups, or more, lead back to their members.
+* Near documents meet under the rarest shingle that they share, so under any shingle only what comes
+  after it in the order of rarity can be in common. That leaves each member of a list room for
+  partners up to a certain size; a passage that many documents hold, with little else in common,
+  leaves none.
 * Shingles with the same members are one list. Members of short lists are compared pair by pair.
-  In a long list (hundreds of versions of one text) all are compared with a few of them, which
-  links nearly all; then those still apart are compared with everyone, so no link between
-  components is lost, yet no pairs inside a linked component are made.
+  In a long list (hundreds of versions of one text) all are compared with a few of the smallest,
+  which links nearly all; then those still apart that have room for a partner are compared with
+  everyone, so no link between components is lost, yet no pairs inside a linked component are made.
 
 Similarities are computed on whole sets of 64-bit shingle hashes.
 """
@@ -25,7 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components, filter_bits, passes
@@ -39,6 +43,8 @@ SKETCH_BLOCK = 2**16
 SHORT_LIST = 12
 PROFILE = 256
 HUBS = 8
+#: Whether each of two members of a list has room for the other.
+FITS = "m <= room and n <= other_room"
 #: Words that a task keeps the hashes of.
 CACHED_WORDS = 200_000
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -126,7 +132,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 for value in part.column(2):
                     own = shingles(value.as_py(), hashes)
                     rare = np.lexsort((own, counts[(own % np.uint64(SKETCH)).astype(np.int64)]))[: prefix_length(len(own))]
-                    prefix = np.sort(own[rare]).view(np.int64)
+                    prefix = own[rare].view(np.int64)
                     sizes.append(len(own))
                     sets.append(xxhash.xxh3_128_digest(own.tobytes()))
                     groups.append(xxhash.xxh3_128_digest(len(own).to_bytes(8) + prefix.tobytes()))
@@ -152,29 +158,41 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _lists(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """``list``, ``node`` and ``n``: sets that share a shingle of their prefixes, each membership once."""
+    """``list``, ``node``, ``n`` and ``room``: sets that share a shingle of their prefixes, each membership
+    once. ``room`` is the size of the largest set that this one can be near to, if that shingle is the
+    rarest they share."""
     keys = rows.select(F.explode("keys").alias("key"))
     shared = stored(keys.groupBy("key").count().where("count > 1").select("key"), "shared_shingles")
     bits = rows.sparkSession.sparkContext.broadcast(filter_bits(shared))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(1)
+            lists, n = batch.column(1), batch.column(2).to_numpy()
             keys, of = lists.flatten(), pc.list_parent_indices(lists)
+            length = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+            before = np.arange(len(keys)) - np.repeat(np.cumsum(length) - length, length)
+            left = pa.array(n[of.to_numpy(zero_copy_only=False)] - before)
             kept = pa.array(passes(bits.value, keys.to_numpy(zero_copy_only=False)))
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(of.filter(kept)), keys.filter(kept)], names=["group", "key"])
+            columns = [batch.column(0).take(of.filter(kept)), keys.filter(kept), left.filter(kept)]
+            yield pa.RecordBatch.from_arrays(columns, names=["group", "key", "left"])
 
     # Copies of a prefix are combined before they cross the network.
-    sent = rows.select("group", "keys").mapInArrow(send, "group binary, key long").distinct()
+    sent = rows.select("group", "keys", "n").mapInArrow(send, "group binary, key long, left long").distinct()
     members = sets.select("group", "node", "n")
-    lists = sent.join(shared, "key").join(members, "group").select(F.struct("key", F.lit(None).cast("binary").alias("group")).alias("list"), "node", "n")
+    lists = sent.join(shared, "key").join(members, "group").select(F.struct("key", F.lit(None).cast("binary").alias("group")).alias("list"), "node", "n", _room("left"))
     # Members of one group share all of their prefix.
     crowds = sets.groupBy("group").count().where("count > 1").select("group")
-    within = members.join(crowds, "group").select(F.struct(F.lit(0).cast("long").alias("key"), "group").alias("list"), "node", "n")
+    within = members.join(crowds, "group").select(F.struct(F.lit(0).cast("long").alias("key"), "group").alias("list"), "node", "n", _room("n"))
     lists = stored(lists.union(within), "shingle_lists")
     mark = F.struct(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("y"))
-    chosen = lists.groupBy("list").agg(mark.alias("mark")).groupBy("mark").agg(F.min("list").alias("list"))
-    return stored(lists.join(chosen.where("mark.size > 1").select("list", "mark.size"), "list"), "distinct_lists")
+    # Of shingles with the same members the rarest leaves most room.
+    chosen = lists.groupBy("list").agg(mark.alias("mark"), F.sum("room").alias("room")).groupBy("mark").agg(F.max(F.struct("room", "list")).alias("first"))
+    return stored(lists.join(chosen.where("mark.size > 1").select("first.list", "mark.size"), "list"), "distinct_lists")
+
+
+def _room(left: str) -> Column:
+    """The largest set that a set of ``n`` can be near to when they share at most ``left`` shingles."""
+    return F.expr(f"{100 + PERCENT} * {left} div {PERCENT} - n").alias("room")
 
 
 def _links(spark: SparkSession, texts: DataFrame, sets: DataFrame, lists: DataFrame) -> DataFrame:
@@ -182,10 +200,10 @@ def _links(spark: SparkSession, texts: DataFrame, sets: DataFrame, lists: DataFr
     ranked = lists.withColumn("rank", F.xxhash64("node"))
     short, long = ranked.where(F.col("size") <= SHORT_LIST), ranked.where(F.col("size") > SHORT_LIST)
     # Lists with nearly the same members choose nearly the same few to compare with.
-    hubs = long.groupBy("list", F.pmod("rank", F.lit(HUBS))).agg(F.min(F.struct("rank", "node", "n")).alias("h")).select("list", "h.*")
-    side = lambda rows: rows.select("list", F.col("node").alias("b"), F.col("n").alias("m"))
-    first = short.withColumnRenamed("node", "a").join(side(short), "list").where("a < b").select("a", "b", "n", "m")
-    first = first.union(long.withColumnRenamed("node", "a").join(side(hubs), "list").select("a", "b", "n", "m"))
+    hubs = long.groupBy("list", F.pmod("rank", F.lit(HUBS))).agg(F.min(F.struct("n", "rank", "node", "room")).alias("h")).select("list", "h.*")
+    side = lambda rows, *more: rows.select("list", F.col("node").alias("b"), F.col("n").alias("m"), F.col("room").alias("other_room"), *more)
+    first = short.withColumnRenamed("node", "a").join(side(short), "list").where(f"a < b and {FITS}").select("a", "b")
+    first = first.union(long.withColumnRenamed("node", "a").join(side(hubs), "list").where(f"a <> b and {FITS}").select("a", "b"))
     first = stored(_plausible(_candidates(first), sets), "first_pairs")
 
     wanted = first.select("a").union(first.select("b")).union(long.select("node")).toDF("node").distinct()
@@ -226,14 +244,15 @@ def _links(spark: SparkSession, texts: DataFrame, sets: DataFrame, lists: DataFr
     counts = placed.groupBy("list", "component").count()
     main = counts.groupBy("list").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
     placed = stored(placed.join(main, "list"), "placed_lists")
-    apart = placed.where("component <> main").select("list", F.col("node").alias("a"), "n", F.col("component").alias("own"))
-    other = placed.select("list", F.col("node").alias("b"), F.col("n").alias("m"), "component")
-    return links.union(verified(_candidates(apart.join(other, "list").where("own <> component"))))
+    bounds = placed.groupBy("list").agg(F.min("n").alias("least"), F.max("room").alias("most"))
+    apart = placed.join(bounds, "list").where("component <> main and least <= room and n <= most")
+    apart = apart.select("list", F.col("node").alias("a"), "n", "room", F.col("component").alias("own"))
+    second = apart.join(side(placed, "component"), "list").where(f"own <> component and {FITS}").select("a", "b")
+    return links.union(verified(_plausible(_candidates(second), sets)))
 
 
 def _candidates(pairs: DataFrame) -> DataFrame:
-    """Distinct pairs whose set sizes ``n`` and ``m`` allow enough in common."""
-    pairs = pairs.where(f"a <> b and 100 * least(n, m) >= {PERCENT} * greatest(n, m)")
+    """Each pair once."""
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
