@@ -1,4 +1,5 @@
-"""Golden cases of the SCD2 merge on a five-row person history (the people are made up for the test)."""
+"""The merge rule case by case, on a small stock list whose keys have one, several or no open versions
+(all articles are made up for the test)."""
 
 from __future__ import annotations
 
@@ -9,180 +10,99 @@ import pytest
 from tests.compare import assert_same_rows
 from tidemark.operators import scd2
 
-D = dt.date
-OPEN = D(9999, 12, 31)
-R = D(2023, 6, 11)
-START = D(2023, 6, 10)
-HISTORY_SCHEMA = "id int, name string, age int, address string, start_date__ date, end_date__ date"
-BATCH_SCHEMA = "id int, name string, age int, address string, flag string"
-VALUES = ["name", "age", "address"]
-
-STORED = [
-    (1, "Imke Visser", 52, "3 Mill Lane", START, OPEN),
-    (2, "Tarek Lund", 44, "18 Harbour Road", START, OPEN),
-    (3, "Noor Palmer", 19, "7 Elm Court", START, OPEN),
-    (4, "Bela Quist", 63, "40 Station Street", START, OPEN),
-    (5, "Juno Farrow", 27, "9 Quay Steps", START, OPEN),
+OPEN = dt.date(9999, 12, 31)
+R = dt.date(2025, 2, 20)
+SPRING, AUTUMN, WINTER = dt.date(2024, 4, 2), dt.date(2024, 9, 30), dt.date(2025, 1, 7)
+HISTORY = "sku string, shelf string, stock int, start_date__ date, end_date__ date"
+BATCH = "sku string, shelf string, stock int, flag string"
+VALUES = ["shelf", "stock"]
+
+CLOSED = [("bolt-8", "A1", 40, SPRING, AUTUMN), ("lamp", "C3", 2, SPRING, WINTER), ("rope", None, 9, SPRING, AUTUMN)]
+CURRENT = [
+    ("bolt-8", "A2", 40, AUTUMN, OPEN),
+    ("rope", None, 7, WINTER, OPEN),  # came back after a gap
+    ("tape", "B1", None, SPRING, OPEN),
+    ("tape", "B9", None, WINTER, OPEN),  # a second open version, left by an earlier fault
+    (None, "Z0", 1, SPRING, OPEN),
 ]
 
 
-def merged(spark, batch_rows, flagged=True, stored=STORED):
-    current = spark.createDataFrame(stored, HISTORY_SCHEMA)
-    batch = spark.createDataFrame(batch_rows, BATCH_SCHEMA)
-    flag = "flag" if flagged else None
-    valid = scd2.valid_batch(batch, "id", VALUES, flag)
-    if flagged:
-        return scd2.merge_cdc(current, valid, "id", R, VALUES)
-    return scd2.merge_upsert(current, valid.drop("flag") if "flag" in valid.columns else valid, "id", R, VALUES)
-
-
 def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
-def test_flagged_merge_of_the_example_batch(spark):
-    batch = [
-        (1, "Imke Visser", 52, "3 Mill Lane", "u"),
-        (2, "Tarek Lund", 45, "2 New Wharf", "u"),
-        (3, "Noor Palmer", 19, "7 Elm Court", "d"),
-        (4, "Bela Quist", 63, None, "u"),
-        (6, "Robin", 27, "Ohio", "i"),
-    ]
-    expected = [
-        (1, "Imke Visser", 52, "3 Mill Lane", START, OPEN),
-        (2, "Tarek Lund", 44, "18 Harbour Road", START, R),
-        (2, "Tarek Lund", 45, "2 New Wharf", R, OPEN),
-        (3, "Noor Palmer", 19, "7 Elm Court", START, R),
-        (4, "Bela Quist", 63, "40 Station Street", START, R),
-        (4, "Bela Quist", 63, None, R, OPEN),
-        (5, "Juno Farrow", 27, "9 Quay Steps", START, OPEN),
-        (6, "Robin", 27, "Ohio", R, OPEN),
-    ]
-    assert_same_rows(rows(merged(spark, batch)), expected)
-    unflagged = [r if r[0] != 3 else (3, "Noor Palmer", 19, "7 Elm Court", START, OPEN) for r in expected]
-    assert_same_rows(rows(merged(spark, batch, flagged=False)), unflagged)
-
-
-def test_steps_reassemble_into_the_merge(spark):
-    batch = [(2, "Tarek Lund", 45, "2 New Wharf", "u"), (3, None, None, None, "d"), (6, "Robin", 27, "Ohio", "i")]
-    current = spark.createDataFrame(STORED, HISTORY_SCHEMA)
-    valid = scd2.valid_batch(spark.createDataFrame(batch, BATCH_SCHEMA), "id", VALUES)
-    assert_same_rows(rows(scd2.merge_by_steps(current, valid, "id", R, VALUES)), rows(scd2.merge_cdc(current, valid, "id", R, VALUES)))
-
-
-def test_empty_batch_changes_nothing(spark):
-    assert_same_rows(rows(merged(spark, [])), STORED)
-
-
-def test_markers_are_ignored(spark):
-    out = rows(merged(spark, [(1, "Imke Visser", 53, "3 Mill Lane", "i")]))
-    assert (1, "Imke Visser", 52, "3 Mill Lane", START, R) in out
-    assert (1, "Imke Visser", 53, "3 Mill Lane", R, OPEN) in out
-
-
-def test_key_only_tombstone_closes_once(spark):
-    out = rows(merged(spark, [(3, None, None, None, "d")]))
-    assert [r for r in out if r[0] == 3] == [(3, "Noor Palmer", 19, "7 Elm Court", START, R)]
-
-
-def test_delete_of_unknown_key_adds_nothing(spark):
-    assert_same_rows(rows(merged(spark, [(9, "Kim", 50, "Utah", "d")])), STORED)
-
-
-def test_null_flag_on_unchanged_row_is_kept(spark):
-    assert_same_rows(rows(merged(spark, [(1, "Imke Visser", 52, "3 Mill Lane", None)])), STORED)
-
-
-def test_upper_case_and_padded_markers_are_not_deletes(spark):
-    out = rows(merged(spark, [(3, "Noor Palmer", 19, "7 Elm Court", "D"), (5, "Juno Farrow", 27, "9 Quay Steps", " d")]))
-    assert_same_rows(out, STORED)
-
-
-def test_conflicting_repeat_and_null_key_are_rejected(spark):
-    batch = spark.createDataFrame(
-        [(2, "Tarek Lund", 45, "2 New Wharf", "u"), (2, "Tarek Lund", 46, "2 New Wharf", "u"), (None, "Kim", 50, "Utah", "i"),
-         (6, "Robin", 27, "Ohio", "i"), (6, "Robin", 27, "Ohio", "i")],
-        BATCH_SCHEMA,
-    )
-    rejected = rows(scd2.rejected_rows(batch, "id", VALUES).select("id", "reason"))
-    assert sorted(rejected, key=str) == sorted([(2, "conflicting_repeat"), (2, "conflicting_repeat"), (None, "null_key")], key=str)
-    valid = rows(scd2.valid_batch(batch, "id", VALUES))
-    assert valid == [(6, "Robin", 27, "Ohio", "i")]
-
-
-def test_delete_everything_empties_the_open_slice(spark):
-    out = rows(merged(spark, [(i, None, None, None, "d") for i in range(1, 6)]))
-    assert all(r[5] == R for r in out) and len(out) == 5
-
-
-def test_null_keys_and_repeated_open_rows_in_history(spark):
-    stored = STORED + [(None, "Ghost", 1, "Nowhere", START, OPEN), (2, "T. Lund", 44, "18 Harbour Road", START, OPEN)]
-    out = rows(merged(spark, [(2, "Tarek Lund", 44, "18 Harbour Road", "u")], stored=stored))
-    assert (None, "Ghost", 1, "Nowhere", START, OPEN) in out
-    assert (2, "Tarek Lund", 44, "18 Harbour Road", START, OPEN) in out
-    assert (2, "T. Lund", 44, "18 Harbour Road", START, R) in out
-    assert not any(r[0] == 2 and r[4] == R for r in out)
-
-
-def test_change_audit_and_summary(spark):
-    current = spark.createDataFrame(STORED, HISTORY_SCHEMA)
-    raw = spark.createDataFrame(
-        [(1, "Imke Visser", 52, "3 Mill Lane", "u"), (2, "Tarek Lund", 45, "2 New Wharf", "u"), (3, None, None, None, "d"),
-         (6, "Robin", 27, "Ohio", "i"), (9, "Kim", 50, "Utah", "d"), (None, "X", 1, "Y", "i")],
-        BATCH_SCHEMA,
-    )
-    valid = scd2.valid_batch(raw, "id", VALUES)
-    audit = dict(rows(scd2.change_audit(current, valid, "id", VALUES)))
-    assert audit == {1: "unchanged", 2: "changed", 3: "deleted", 4: "carried", 5: "carried", 6: "new", 9: "ignored_delete"}
-    summary = dict(rows(scd2.merge_summary(scd2.change_audit(current, valid, "id", VALUES), scd2.rejected_rows(raw, "id", VALUES))))
-    assert summary == {"carried": 2, "unchanged": 1, "changed": 1, "deleted": 1, "new": 1, "ignored_delete": 1, "rejected_rows": 1}
-
-
-@pytest.mark.parametrize("flagged", [True, False])
-def test_merge_plan_runs_no_python(spark, flagged):
-    df = merged(spark, [(2, "Tarek Lund", 45, "2 New Wharf", "u")], flagged=flagged)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "ArrowEval" not in plan
-
-
-@pytest.mark.parametrize("strategy", ["broadcast", "shuffle"])
-def test_both_merge_shapes_agree_on_the_feed(spark, root_small, strategy):
-    from tidemark.plans import person
-
-    current = person.current(spark, root_small)
-    valid = person.valid_day(spark, root_small)
-    got = rows(scd2.merge_cdc(current, valid, "id", person.FIRST_RUN_DATE, person.VALUES, strategy=strategy))
-    assert_same_rows(got, rows(person.scd2_merge_cdc(spark, root_small)))
-
-
-def test_shuffle_shape_shuffles_the_open_slice_once(spark, root_small):
+def parts(spark, sent, flagged=True, stored=CURRENT + CLOSED):
+    current = scd2.current_rows(spark.createDataFrame(stored, HISTORY))
+    return current, scd2.valid_batch(spark.createDataFrame(sent, BATCH), "sku", VALUES, "flag" if flagged else None)
+
+
+def closed(row):
+    return (*row[:4], R)
+
+
+BOLT, ROPE, TAPE, TAPE_2, NO_KEY = CURRENT
+CASES = {
+    "nothing sent": ([], CURRENT),
+    "equal values": ([("bolt-8", "A2", 40, "u")], CURRENT),
+    "equal values, NULL among them, under any marker": ([("rope", None, 7, None), ("bolt-8", "A2", 40, " d")], CURRENT),
+    "changed value": ([("bolt-8", "A2", 39, "i")], [closed(BOLT), ("bolt-8", "A2", 39, R, OPEN), ROPE, TAPE, TAPE_2, NO_KEY]),
+    "changed to NULL": ([("bolt-8", None, 40, "u")], [closed(BOLT), ("bolt-8", None, 40, R, OPEN), ROPE, TAPE, TAPE_2, NO_KEY]),
+    "one of two open versions sent again": ([("tape", "B9", None, "u")], [BOLT, ROPE, closed(TAPE), TAPE_2, NO_KEY]),
+    "deleted by key alone": ([("tape", None, None, "d")], [BOLT, ROPE, closed(TAPE), closed(TAPE_2), NO_KEY]),
+    "key closed before comes back": ([("lamp", "C3", 2, "u")], [*CURRENT, ("lamp", "C3", 2, R, OPEN)]),
+    "delete of a key without open version": ([("lamp", "C3", 2, "d"), ("saw", "D4", 1, "d")], CURRENT),
+    "copies count once": ([("saw", "D4", 1, "i"), ("saw", "D4", 1, "i")], [*CURRENT, ("saw", "D4", 1, R, OPEN)]),
+    "conflicting rows and NULL keys are left out": ([("rope", "A1", 1, "u"), ("rope", "A1", 2, "u"), (None, "Z0", 5, "u")], CURRENT),
+}
+
+
+@pytest.mark.parametrize("case", CASES)
+def test_flagged_merge(spark, case):
+    sent, want = CASES[case]
+    current, valid = parts(spark, sent)
+    for merged in (
+        scd2.merge_cdc(current, valid, "sku", R, VALUES),
+        scd2.merge(current, valid, "sku", R, VALUES, strategy="shuffle", hot_key_rows=None),
+        scd2.merge(current, valid, "sku", R, VALUES, strategy="shuffle", hot_key_rows=1),
+        scd2.merge_by_steps(current, valid, "sku", R, VALUES),
+    ):
+        assert_same_rows(rows(merged), want)
+
+
+def test_unflagged_merge_deletes_nothing(spark):
+    current, valid = parts(spark, [("rope", None, 7, "d"), ("bolt-8", "A2", 1, "d")], flagged=False)
+    want = [closed(BOLT), ("bolt-8", "A2", 1, R, OPEN), ROPE, TAPE, TAPE_2, NO_KEY]
+    assert_same_rows(rows(scd2.merge_upsert(current, valid, "sku", R, VALUES)), want)
+
+
+def test_rejects_audit_and_summary(spark):
+    sent = [("bolt-8", "A2", 40, "u"), ("rope", None, 8, "u"), ("tape", None, None, "d"), ("saw", "D4", 1, "i"), ("lamp", None, None, "d"),
+            (None, "Z0", 1, "u"), ("nail", "E1", 1, "i"), ("nail", "E1", 2, "i")]
+    current, valid = parts(spark, sent)
+    rejected = scd2.rejected_rows(spark.createDataFrame(sent, BATCH), "sku", VALUES)
+    assert_same_rows(rows(rejected.select("sku", "reason")), [(None, "null_key"), ("nail", "conflicting_repeat"), ("nail", "conflicting_repeat")])
+    audit = scd2.change_audit(current, valid, "sku", VALUES)
+    assert dict(rows(audit)) == {"bolt-8": "unchanged", "rope": "changed", "tape": "deleted", "saw": "new", "lamp": "ignored_delete"}
+    want = {"carried": 0, "unchanged": 1, "changed": 1, "deleted": 1, "new": 1, "ignored_delete": 1, "rejected_rows": 3}
+    assert dict(rows(scd2.merge_summary(audit, rejected))) == want
+
+
+def test_shape_follows_the_measured_batch_and_runs_no_python(spark):
+    current, valid = parts(spark, [("rope", None, 8, "u")])
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    small, large = scd2.merge_cdc(current, valid, "sku", R, VALUES), scd2.merge(current, valid, "sku", R, VALUES, broadcast_bytes=0)
+    assert "BroadcastHashJoin" in plan(small) and "Window" in plan(large)
+    assert "Python" not in plan(small) + plan(large) and "ArrowEval" not in plan(small) + plan(large)
+    assert [r.sku for r in scd2.hot_keys(current, ["sku"], 1).collect()] == ["tape"]
+
+
+def test_shapes_agree_on_the_feed_and_shuffle_the_open_slice_once(spark, root_small):
     from tidemark.plans import person
 
     current, valid = person.current(spark, root_small), person.valid_day(spark, root_small)
-    df = scd2.merge(current, valid, "id", person.FIRST_RUN_DATE, person.VALUES, strategy="shuffle", hot_key_rows=None)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    by = lambda **how: scd2.merge(current, valid, "id", person.FIRST_RUN_DATE, person.VALUES, **how)
+    shuffled = by(strategy="shuffle", hot_key_rows=None)
+    plan = shuffled._jdf.queryExecution().executedPlan().toString()
     assert plan.count("person_history.parquet") == 2  # keyed and NULL-key rows, one scan each
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
-
-
-
-def test_auto_shape_follows_the_measured_batch_size(spark):
-    current = spark.createDataFrame(STORED, HISTORY_SCHEMA)
-    valid = scd2.valid_batch(spark.createDataFrame([(2, "Tarek Lund", 45, "2 New Wharf", "u")], BATCH_SCHEMA), "id", VALUES)
-    small = scd2.merge_cdc(current, valid, "id", R, VALUES)
-    large = scd2.merge(current, valid, "id", R, VALUES, broadcast_bytes=0)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    assert "Window" in large._jdf.queryExecution().executedPlan().toString()
-    assert_same_rows(rows(small), rows(large))
-
-
-def test_hot_keys_are_merged_apart_with_the_same_result(spark):
-    hot_stored = STORED + [(2, "T. Lund", 44, "18 Harbour Road", START, OPEN), (2, "Tarek L.", 44, "18 Harbour Road", START, OPEN)]
-    current = spark.createDataFrame(hot_stored, HISTORY_SCHEMA)
-    raw = [(2, "Tarek Lund", 44, "18 Harbour Road", "u"), (3, "Noor Palmer", 20, "7 Elm Court", "u"), (7, "Ida", 20, "Reno", "i")]
-    valid = scd2.valid_batch(spark.createDataFrame(raw, BATCH_SCHEMA), "id", VALUES)
-    assert [r.id for r in scd2.hot_keys(current, ["id"], 2).collect()] == [2]
-    split = scd2.merge(current, valid, "id", R, VALUES, strategy="shuffle", hot_key_rows=2)
-    plain = scd2.merge(current, valid, "id", R, VALUES, strategy="shuffle", hot_key_rows=None)
-    assert_same_rows(rows(split), rows(plain))
-    assert_same_rows(rows(split), rows(scd2.merge(current, valid, "id", R, VALUES, strategy="broadcast")))
+    assert_same_rows(rows(shuffled), rows(by(strategy="broadcast")))
