@@ -30,8 +30,8 @@ def test_matches_brute_force(spark):
             text += passage[a : len(passage) - random.choice([0, 0, random.randint(0, 60)])] + prose(random.randint(0, 300))
         texts.append(text)
     texts += [texts[-1], texts[-1], texts[-2][:900], passages[4], passages[4][1:]]
-    rows = [(i, t, "x") for i, t in enumerate(texts)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    rows = [(i, t, "x", 1, 2) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string, x long, y long")
     found = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in repeated_spans(docs).collect()}
     want = brute_force(texts)
     assert [i for i in range(len(texts)) if found[i] != want[i]] == []

@@ -165,7 +165,7 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     near_ends = stored(texts.join(tested, ["x", "y"]).mapInArrow(windows, "x long, y long, at long, h long, open boolean"), "end_windows")
     again = near_ends.groupBy("h").count().where("count > 1").select("h")
     single = near_ends.where("open").join(again, "h").select("x", "y", F.col("at").alias("begin"), F.col("at").alias("end"))
-    spans = whole.union(single).distinct().groupBy("x", "y").agg(F.collect_list(F.struct("begin", "end")).alias("__spans"))
+    spans = whole.union(single).distinct().groupBy(F.struct("x", "y").alias("__print")).agg(F.collect_list(F.struct("begin", "end")).alias("__spans"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(column: pd.Series, marked: pd.Series) -> pd.DataFrame:
@@ -174,8 +174,7 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     added = ("kept", "n_bytes", "n_removed", "n_spans")
     keep = [c for c in docs.columns if c not in added]
     keyed = docs.select(*keep, print_of.alias("__print"))
-    joined = keyed.join(spans, (F.col("__print.x") == spans.x) & (F.col("__print.y") == spans.y), "left")
-    return joined.select(*keep, cut(text_col, "__spans").alias("__cut")).select(*keep, "__cut.*")
+    return keyed.join(spans, "__print", "left").select(*keep, cut(text_col, "__spans").alias("__cut")).select(*keep, "__cut.*")
 
 
 def _cut(text: str | None, spans) -> tuple[bytes, int, int, int]:

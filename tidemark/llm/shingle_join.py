@@ -12,8 +12,8 @@ These prefixes are the only thing that is joined:
   partners up to a certain size; a passage that many documents hold, with little else in common,
   leaves none.
 * Shingles with the same members are one list. Members of short lists are compared pair by pair.
-  In a long list (hundreds of versions of one text) all are compared with a few of the smallest,
-  which links nearly all; then those still apart that have room for a partner are compared with
+  In a long list (hundreds of versions of one text) all are compared with a few of the smallest and
+  the most typical, which links nearly all; then those still apart that have room for a partner are compared with
   everyone, so no link between components is lost, yet no pairs inside a linked component are made.
 
 Similarities are computed on whole sets of 64-bit shingle hashes.
@@ -42,7 +42,8 @@ SKETCH = 2**22
 SKETCH_BLOCK = 2**16
 SHORT_LIST = 12
 PROFILE = 256
-HUBS = 8
+#: Each of so many parts of a long list gives its smallest and its most typical member to compare with.
+LANES = 3
 #: Whether each of two members of a list has room for the other.
 FITS = "m <= room and n <= other_room"
 #: Words that a task keeps the hashes of.
@@ -199,8 +200,13 @@ def _links(spark: SparkSession, texts: DataFrame, sets: DataFrame, lists: DataFr
     """Verified links, enough to connect all that any link connects."""
     ranked = lists.withColumn("rank", F.xxhash64("node"))
     short, long = ranked.where(F.col("size") <= SHORT_LIST), ranked.where(F.col("size") > SHORT_LIST)
-    # Lists with nearly the same members choose nearly the same few to compare with.
-    hubs = long.groupBy("list", F.pmod("rank", F.lit(HUBS))).agg(F.min(F.struct("n", "rank", "node", "room")).alias("h")).select("list", "h.*")
+    # Members of many large lists have few shingles of their own: they are typical, like the original of
+    # many versions, and nearly all are near to them. Small members have room where typical ones have none.
+    typical = long.groupBy("node").agg(F.sum("size").alias("weight"))
+    lanes = long.join(typical, "node").groupBy("list", F.pmod("rank", F.lit(LANES)))
+    least, most = F.min(F.struct("n", "rank", "node", "room")), F.max(F.struct("weight", "rank", "node", "n", "room"))
+    hub = lambda chosen: F.struct(*(chosen[c].alias(c) for c in ("node", "n", "room")))
+    hubs = lanes.agg(least.alias("least"), most.alias("most")).select("list", F.explode(F.array_distinct(F.array(hub(F.col("least")), hub(F.col("most"))))).alias("h")).select("list", "h.*")
     side = lambda rows, *more: rows.select("list", F.col("node").alias("b"), F.col("n").alias("m"), F.col("room").alias("other_room"), *more)
     first = short.withColumnRenamed("node", "a").join(side(short), "list").where(f"a < b and {FITS}").select("a", "b")
     first = first.union(long.withColumnRenamed("node", "a").join(side(hubs), "list").where(f"a <> b and {FITS}").select("a", "b"))
