@@ -38,7 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each document as often as the mix of sources wants it, up to three times."""
     mixed = source_mixing.mix(docs)
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
+    return mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
