@@ -268,3 +268,34 @@ def test_unreadable_staging_leaves_the_table(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         tables.publish_history_partitions(spark, history.name, f"{tmp_path}/nothing", "2024-03-01")
     assert spark.table(history.name).count() == 2
+
+
+def test_changing_feed_gains_a_column_and_adds_files_once(spark, tmp_path, monkeypatch):
+    db = tables.new_database(spark, str(tmp_path))
+    schema = T.StructType.fromDDL("id long, name string, city string")
+    landing = loads.Landing(f"{tmp_path}/landing", schema, f"{tmp_path}/progress")
+    load = lambda day: loads.load_changing_feed(spark, landing, f"{db}.people", f"{tmp_path}/people", day)
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "1.csv").write_text("id|name\n1|Ada\n1|Ada\n")
+    load("2024-03-01")
+    assert spark.table(f"{db}.people").columns == ["id", "name", "load_day", "batch"]
+    (tmp_path / "landing" / "2.csv").write_text("city|name|id\nRome|Bo|2\n")
+    (tmp_path / "landing" / "3.csv").write_text("name|id\nCy|3\n")
+    # The load stops after its rows are in the table, before the stream notes the batch as done.
+    real = spark.__class__.sql
+
+    def stop(self, text, *args, **kwargs):
+        done = real(self, text, *args, **kwargs)
+        if "SET LOCATION" in text:
+            raise RuntimeError("stopped")
+        return done
+
+    monkeypatch.setattr(spark.__class__, "sql", stop)
+    with pytest.raises(Exception, match="stopped"):
+        load("2024-03-02")
+    monkeypatch.undo()
+    load("2024-03-03")
+    load("2024-03-04")
+    found = spark.table(f"{db}.people").select("id", "name", "city", "load_day").collect()
+    want = [(1, "Ada", None, "2024-03-01")] * 2 + [(2, "Bo", "Rome", "2024-03-02"), (3, "Cy", None, "2024-03-02")]
+    assert sorted(map(tuple, found)) == want

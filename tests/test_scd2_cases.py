@@ -106,3 +106,12 @@ def test_shapes_agree_on_the_feed_and_shuffle_the_open_slice_once(spark, root_sm
     assert plan.count("person_history.parquet") == 2  # keyed and NULL-key rows, one scan each
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
     assert_same_rows(rows(shuffled), rows(by(strategy="broadcast")))
+
+
+def test_every_row_of_the_merge_names_its_branch(spark):
+    sent = [("bolt-8", "A2", 1, "u"), ("rope", None, 7, "u"), ("tape", None, None, "d"), ("saw", "D4", 1, "i"), ("lamp", None, None, "d")]
+    current, valid = parts(spark, sent)
+    found = rows(scd2.merge_branches(current, valid, "sku", R, VALUES).select("sku", "branch", "end_date__"))
+    want = [("bolt-8", "changed", R), ("bolt-8", "reopened", OPEN), ("rope", "unchanged", OPEN), ("tape", "deleted", R), ("tape", "deleted", R),
+            ("saw", "new", OPEN), (None, "carried", OPEN)]
+    assert_same_rows(found, want)

@@ -162,3 +162,17 @@ def test_accepted_lines_type_like_the_file_reader(spark):
     df = spark.createDataFrame([("f", 2, '7|"x|y"|3|TRUE|1.25|0.5|2001-02-03|2024-03-01 23:59:59|')], "file_name string, line_no int, line string")
     (row,) = lines.typed_lines(df, schema).collect()
     assert (row.id, row.label, row.qty, row.active, row.born, row.start_date) == (7, "x|y", 3, True, dt.date(2001, 2, 3), None)
+
+
+def test_fields_bind_by_each_files_own_header(spark, tmp_path):
+    write_feed(tmp_path, "a.csv", 'id|qty|label\n1|5|"x|y"\n2||""\n')
+    write_feed(tmp_path, "b [2].csv", "Label|extra|ID\nid|9|3\n")
+    write_feed(tmp_path, "c.csv", 'id|qty|label\n4|7|"two\nlines"\n')
+    write_feed(tmp_path, "empty.csv", "")
+    schema = T.StructType.fromDDL("id long, label string, qty int, born date")
+    found = delimited.read_by_header(spark, str(tmp_path), schema, multi_line=True)
+    assert found.columns == ["id", "label", "qty"]
+    assert sorted(map(tuple, found.collect())) == [(1, "x|y", 5), (2, "", None), (3, "id", None), (4, "two\nlines", 7)]
+    write_feed(tmp_path, "d.csv", "id|id\n1|2\n")
+    with pytest.raises(ValueError, match="does not fit"):
+        delimited.read_by_header(spark, str(tmp_path), schema)

@@ -460,20 +460,40 @@ def close_deleted(current: DataFrame, batch: DataFrame, key, run_date, flag_col=
     return closed.select(*[r.alias(c) if c == END_COL else F.col(c) for c in current.columns])
 
 
+def merge_branches(current: DataFrame, batch: DataFrame, key, run_date, values, flag_col="flag", delete_value=DELETE_MARKER) -> DataFrame:
+    """The rows of the flagged merge, each with the ``branch`` that it comes from.
+
+    Stored rows are ``carried``, ``unchanged``, ``changed`` or ``deleted`` (the last two closed on
+    ``run_date``); delivered rows are ``new`` or ``reopened``. One join of the open rows with the batch
+    labels the stored rows, and one more tells which delivered keys are known or matched.
+    """
+    keys = _keys(key)
+    r = F.lit(as_date(run_date))
+    aligned = _aligned(current, batch, keys, values, flag_col, delete_value)
+    branch = (
+        F.when(F.col(_SENT).isNull(), "carried")
+        .when(F.col(_DELETE), "deleted")
+        .when(_same_values(values), "unchanged")
+        .otherwise("changed")
+    )
+    labelled = aligned.withColumn("branch", branch)
+    ended = F.when(F.col("branch").isin("changed", "deleted"), r).otherwise(F.col(END_COL))
+    stored = labelled.select(*[ended.alias(c) if c == END_COL else F.col(c) for c in current.columns], "branch")
+
+    # Open rows of a key combine before the shuffle, so one with very many reaches the join once.
+    known = labelled.where(F.col(_SENT).isNotNull()).groupBy(*keys).agg(F.max(F.col("branch") == "unchanged").alias(_MATCHED))
+    sent = batch.where(~is_marker(F.col(flag_col), delete_value)) if flag_col else batch
+    opened = sent.join(known, on=keys, how="left").where(~F.coalesce(F.col(_MATCHED), F.lit(False)))
+    opened = opened.select(
+        *[r.alias(c) if c == START_COL else F.lit(OPEN_END).alias(c) if c == END_COL else F.col(c) for c in current.columns],
+        F.when(F.col(_MATCHED).isNull(), "new").otherwise("reopened").alias("branch"),
+    )
+    return stored.unionByName(opened)
+
+
 def merge_by_steps(current: DataFrame, batch: DataFrame, key, run_date, values, flag_col="flag", delete_value=DELETE_MARKER) -> DataFrame:
     """The flagged merge reassembled from its six branches; equal to :func:`merge_cdc`."""
-    parts = [
-        carry_forward(current, batch, key),
-        unchanged_current(current, batch, key, values, flag_col, delete_value),
-        new_keys(current, batch, key, run_date, flag_col, delete_value),
-        open_changed(current, batch, key, run_date, values, flag_col, delete_value),
-        close_changed(current, batch, key, run_date, values, flag_col, delete_value),
-        close_deleted(current, batch, key, run_date, flag_col, delete_value),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return merge_branches(current, batch, key, run_date, values, flag_col, delete_value).drop("branch")
 
 
 # --------------------------------------------------------------------------- monitoring

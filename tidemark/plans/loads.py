@@ -29,7 +29,8 @@ from tidemark.functions.dates import stamp_run_date
 from tidemark.operators import scd2
 from tidemark.operators.history import repair, rolled_back, set_aside
 from tidemark.sinks import tables
-from tidemark.streaming.files import append_files, file_stream, landing_day, run_available
+from tidemark.sources.delimited import read_by_header
+from tidemark.streaming.files import append_files, file_stream, landing_day, name_stream, run_available
 
 LOAD_MODES = ("d", "f", "i")
 #: Table property that names the checkpoint of the stream that appends to a table.
@@ -120,6 +121,43 @@ def load_dated_append(spark: SparkSession, landing: Landing, table: str, locatio
     _refresh(spark, table)
 
 
+def load_changing_feed(spark: SparkSession, landing: Landing, table: str, location: str, run_date) -> None:
+    """Append the newly landed files under ``run_date`` when files of several contract versions land.
+
+    Fields bind by each file's own header to ``landing.schema``, the newest version. A field that
+    appears for the first time becomes a new column of the table, NULL in earlier rows, which are not
+    rewritten.
+
+    Every batch is a partition (``load_day``, ``batch``) that is pointed at a folder written for it, so
+    a load that stops midway and runs again adds its files once.
+    """
+    day = as_date(run_date).isoformat()
+
+    def add(files: DataFrame, batch_id: int) -> None:
+        paths = [r["path"] for r in files.select("path").collect()]
+        rows = read_by_header(spark, paths, landing.schema, landing.sep, landing.multi_line, **landing.options)
+        folder = f"{location}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({tables.ddl(rows.schema)}, load_day string, batch string) "
+            f"USING parquet PARTITIONED BY (load_day, batch) LOCATION '{location}/table'"
+        )
+        stored = {c.lower() for c in spark.table(table).columns}
+        new = T.StructType([f for f in rows.schema.fields if f.name.lower() not in stored])
+        if new.fields:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({tables.ddl(new)})")
+        batch = _batch_name(landing, batch_id)
+        # A batch that is delivered again keeps the day that it was first added under.
+        earlier = [r["partition"] for r in spark.sql(f"SHOW PARTITIONS {table}").collect() if r["partition"].endswith(f"/batch={batch}")]
+        first = earlier[0].split("/")[0].removeprefix("load_day=") if earlier else day
+        spec = f"PARTITION (load_day = '{first}', batch = '{batch}')"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{folder}'")
+
+    run_available(name_stream(spark, landing.folder, landing.archive), landing.checkpoint, add)
+    _refresh(spark, table)
+
+
 # ----------------------------------------------------------------------------- SCD2
 
 

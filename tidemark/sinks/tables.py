@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from tidemark.functions.columns import END_COL, OPEN_END, START_COL, as_date
 
 
-def _ddl(schema: T.StructType) -> str:
+def ddl(schema: T.StructType) -> str:
+    """The columns of ``schema`` as a ``CREATE TABLE`` lists them."""
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
@@ -37,7 +38,7 @@ def history_schema(source: T.StructType, flag_col: str | None = None) -> T.Struc
 def create_history_table(spark: SparkSession, name: str, schema: T.StructType, location: str) -> None:
     """Create the empty history table partitioned by ``end_date__`` when it is absent."""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet PARTITIONED BY ({END_COL}) LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet PARTITIONED BY ({END_COL}) LOCATION '{location}'"
     )
 
 
@@ -129,7 +130,7 @@ def append_report(df: DataFrame, table: str, location: str | None = None) -> Dat
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
     if not spark.catalog.tableExists(table):
         where = f" LOCATION '{location}'" if location else ""
-        spark.sql(f"CREATE TABLE {table} ({_ddl(text.schema)}) USING parquet{where}")
+        spark.sql(f"CREATE TABLE {table} ({ddl(text.schema)}) USING parquet{where}")
     text.write.insertInto(table, overwrite=False)
     return spark.table(table)
 
@@ -143,7 +144,7 @@ def overwrite_report(df: DataFrame, table: str) -> DataFrame:
 def create_table(spark: SparkSession, table: str, schema: T.StructType, location: str | None = None) -> None:
     """Create an empty Parquet table when absent."""
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet{where}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING parquet{where}")
 
 
 def new_database(spark: SparkSession, folder: str) -> str:

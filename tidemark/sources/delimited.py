@@ -9,13 +9,18 @@ unquoting, so the default ``""`` would also turn a quoted empty string into NULL
 readers therefore give ``nullValue`` the NUL character, which delimited text does not
 carry, and rely on the parser's own NULL for an empty unquoted field.
 
-Columns bind by position to the given schema; a value that does not parse as its type is
+Columns bind by position to the given schema, or with :func:`read_by_header` by name; a value that does not parse as its type is
 NULL (permissive mode), missing trailing fields are NULL and extra fields are ignored.
 """
 
 from __future__ import annotations
 
+import csv
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NO_TEXT_IS_NULL = "\u0000"
@@ -95,3 +100,52 @@ def register_external_table(
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """A catalog table by plain or qualified name."""
     return spark.table(name)
+
+
+def file_headers(spark: SparkSession, location: str | list[str], **options: str) -> DataFrame:
+    """``file`` and ``header``, the first line, of every file with text in it.
+
+    Spark's text reader takes the lines once, without parsing them; one line of each file leaves its task.
+    """
+    lines = spark.read.options(**options).text(location).where("_metadata.file_block_start = 0")
+    # Lines of one block are read in order by one task, so the first has the smallest number.
+    numbered = lines.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("at"))
+    return numbered.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+
+
+def _plain_path(file: str) -> str:
+    """A path that readers take literally, from the escaped form in file metadata."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file))
+
+
+def read_by_header(
+    spark: SparkSession,
+    location: str | list[str],
+    schema: T.StructType,
+    sep: str = "|",
+    multi_line: bool = False,
+    **options: str,
+) -> DataFrame:
+    """Read delimited files whose fields bind to ``schema`` by the names in each file's own header.
+
+    Files may hold the fields in different orders, lack some or have others. Names match in any
+    case. A field that a file lacks is NULL in its rows; one that no file has is left out of the
+    result; fields outside ``schema`` are ignored. A header that names a field twice, or none of the
+    schema, raises ``ValueError``. Files with the same header are read together, each file once.
+    """
+    known = {f.name.lower(): f for f in schema.fields}
+    found = None
+    # One row for each distinct header; file names are on the driver anyway, where scans are planned.
+    for row in file_headers(spark, location).groupBy("header").agg(F.collect_list("file").alias("files")).collect():
+        names = [n.lower() for n in next(csv.reader([row["header"].removeprefix("﻿")], delimiter=sep))]
+        own = [n for n in names if n in known]
+        if not own or len(set(own)) < len(own):
+            raise ValueError(f"header {row['header']!r} of {row['files'][0]} does not fit the fields {list(known)}")
+        fields = [known.get(n) or T.StructField(f"other_{i}", T.StringType()) for i, n in enumerate(names)]
+        files = [_plain_path(f) for f in row["files"]]
+        rows = read_delimited(spark, files, T.StructType(fields), sep, True, multi_line, **options)
+        rows = rows.select(*[known[n].name for n in own])
+        found = rows if found is None else found.unionByName(rows, allowMissingColumns=True)
+    if found is None:
+        return spark.createDataFrame([], schema)
+    return found.select([f.name for f in schema.fields if f.name in found.columns])

@@ -48,6 +48,16 @@ def file_stream(
     return reader.csv(landing)
 
 
+def name_stream(spark: SparkSession, landing: str, archive_dir: str | None = None) -> DataFrame:
+    """Streaming DataFrame of the files themselves (``path``, ``modificationTime``, ``length``), for
+    loads that read each batch's files in their own way. Contents are not read."""
+    reader = spark.readStream.format("binaryFile").option("maxFileAge", "36500d")
+    reader = reader.schema("path string, modificationTime timestamp, length long, content binary")
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    return reader.load(landing).drop("content")
+
+
 def relative_name(root: str) -> Column:
     """Path of the landed file relative to ``root`` (the landing root without scheme)."""
     bare = root.split(":", 1)[1] if root.startswith("file:") else root
