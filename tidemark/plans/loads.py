@@ -28,6 +28,7 @@ from tidemark.functions.columns import END_COL, OPEN_END, START_COL, as_date
 from tidemark.functions.dates import stamp_run_date
 from tidemark.operators import scd2
 from tidemark.operators.history import repair, rolled_back, set_aside
+from tidemark.operators.replay import replay
 from tidemark.sinks import tables
 from tidemark.sources.delimited import read_by_header
 from tidemark.streaming.files import append_files, file_stream, landing_day, name_stream, run_available
@@ -356,6 +357,69 @@ def stream_scd2(spark: SparkSession, landing: Landing, history: HistoryTable, fl
         _refresh(spark, table)
 
 
+def stream_late_scd2(
+    spark: SparkSession, landing: Landing, history: HistoryTable, before: DataFrame, deliveries: str, day_col: str = "run_date"
+) -> None:
+    """SCD2 merge driven by the file stream when files land days late: each row counts from the run date
+    in its ``day_col``, and versions published without it are corrected. A row without one counts from
+    the day its file landed.
+
+    ``before`` is the history as it stood before the first of these files; ``history`` starts as a copy of
+    it. All landed rows are kept in the table ``deliveries``. A batch replays only the keys that it names
+    and rewrites only the partitions that end on its earliest run date or later, so without late files
+    that is the run date and the open partition, as in a daily load.
+
+    The rejected rows of a run date are found again whenever rows of that date land, as a key may turn
+    out to have been sent with two different rows. What a batch publishes does not depend on what an
+    interrupted attempt at it had published, so a stopped load is simply started again.
+    """
+    (key,) = history.key
+    values = [c for c in before.columns if c not in (key, START_COL, END_COL)]
+    stream = landing.stream(spark).withColumn(day_col, F.coalesce(F.col(day_col), landing_day()))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{history.staging}/{uuid.uuid4().hex}"
+        landed = tables.stage_parquet(batch, f"{folder}/landed")
+        days = sorted(r[0] for r in landed.select(day_col).distinct().collect())
+        if not days:
+            return
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {deliveries} ({tables.ddl(landed.schema)}, batch string) "
+            f"USING parquet PARTITIONED BY (batch) LOCATION '{history.staging}/deliveries'"
+        )
+        spec = f"PARTITION (batch = '{_batch_name(landing, batch_id)}')"
+        spark.sql(f"ALTER TABLE {deliveries} ADD IF NOT EXISTS {spec} LOCATION '{folder}/landed'")
+        spark.sql(f"ALTER TABLE {deliveries} {spec} SET LOCATION '{folder}/landed'")
+        _refresh(spark, deliveries)
+
+        named = landed.select(key).where(F.col(key).isNotNull()).distinct()
+        reach = F.col(END_COL) >= F.lit(days[0])
+        is_open = F.col(END_COL) == F.lit(OPEN_END)
+        all_sent = spark.table(deliveries).drop("batch")
+        sent = scd2.valid_batch(all_sent.join(named, key, "left_semi"), key, values, history.flag_col, by=(day_col,))
+        earlier = before.where(reach).join(named, key, "left_semi")
+        replayed = replay(earlier.where(is_open), sent, key, values, day_col, history.flag_col, history.delete_value)
+        others = spark.table(history.name).where(reach).join(named, key, "left_anti")
+        merged = others.unionByName(replayed.where(reach)).unionByName(earlier.where(~is_open))
+        staged = tables.stage_partitions(merged, f"{folder}/merged")
+
+        again = all_sent.where(F.col(day_col).isin(days))
+        rejected = scd2.rejected_rows(again, key, values, history.flag_col, by=(day_col,))
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {history.quarantine} ({tables.ddl(rejected.schema)}) "
+            f"USING parquet PARTITIONED BY ({day_col}) LOCATION '{history.quarantine_location}'"
+        )
+        rejects = tables.stage_partitions(rejected, f"{folder}/rejected", day_col)
+
+        ends = {e for e in tables.partition_ends(spark, history.name) if e >= days[0]} | tables.staged_dates(spark, staged)
+        tables.publish_partitions(spark, history.name, staged, sorted(ends))
+        tables.publish_partitions(spark, history.quarantine, rejects, days, day_col)
+
+    run_available(stream, landing.checkpoint, apply)
+    for table in (history.name, history.quarantine, deliveries):
+        _refresh(spark, table)
+
+
 # ----------------------------------------------------------------------------- mending a history
 
 

@@ -57,20 +57,26 @@ def stage_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def stage_partitions(df: DataFrame, path: str) -> str:
-    """Write ``df`` below ``path`` partitioned by ``end_date__`` (one write) and return
-    ``path``; each partition folder can then be published as it is."""
-    df.write.mode("errorifexists").partitionBy(END_COL).parquet(path)
+def stage_partitions(df: DataFrame, path: str, column: str = END_COL) -> str:
+    """Write ``df`` below ``path`` partitioned by ``end_date__`` or another ``column`` (one write) and
+    return ``path``; each partition folder can then be published as it is."""
+    df.write.mode("errorifexists").partitionBy(column).parquet(path)
     return path
 
 
-def _partition_folders(spark: SparkSession, path: str) -> set[str]:
-    """``end_date__=...`` folder names holding staged files (a listing, no data read).
+def _partition_folders(spark: SparkSession, path: str, column: str = END_COL) -> set[str]:
+    """``end_date__=...`` folder names (or those of another ``column``) holding staged files (a listing,
+    no data read).
 
     With a schema given, a folder without rows lists as empty; a missing or unreadable one raises.
     """
     files = spark.read.schema("id string").parquet(path).inputFiles()
-    return {seg for f in files for seg in f.split("/") if seg.startswith(END_COL + "=")}
+    return {seg for f in files for seg in f.split("/") if seg.startswith(column + "=")}
+
+
+def staged_dates(spark: SparkSession, path: str, column: str = END_COL) -> set[dt.date]:
+    """The dates of ``column`` that the partitions staged below ``path`` have."""
+    return {as_date(folder.split("=", 1)[1]) for folder in _partition_folders(spark, path, column)}
 
 
 def publish_history_partitions(spark: SparkSession, table: str, staged_path: str, run_date: str | dt.date) -> None:
@@ -79,17 +85,19 @@ def publish_history_partitions(spark: SparkSession, table: str, staged_path: str
     publish_partitions(spark, table, staged_path, (as_date(run_date), OPEN_END))
 
 
-def publish_partitions(spark: SparkSession, table: str, staged_path: str, ends: Iterable[dt.date]) -> None:
-    """Make the partitions of ``table`` that end on ``ends`` hold exactly the staged rows of each, one
-    after the other, by pointing them at the staged folders (catalog operations, no data
+def publish_partitions(
+    spark: SparkSession, table: str, staged_path: str, ends: Iterable[dt.date], column: str = END_COL
+) -> None:
+    """Make the partitions of ``table`` that end on ``ends`` (or have those dates in another partition
+    ``column``) hold exactly the staged rows of each, one after the other, by pointing them at the staged folders (catalog operations, no data
     rewritten); a partition with no staged rows is removed from the table, its files left in
     place. Every other partition is untouched. Publishing the same staged folder again gives
     the same table, so an interrupted publish is simply retried.
     """
-    present = _partition_folders(spark, staged_path)
+    present = _partition_folders(spark, staged_path, column)
     for end in ends:
-        folder = f"{END_COL}={end.isoformat()}"
-        spec = f"{END_COL} = DATE '{end.isoformat()}'"
+        folder = f"{column}={end.isoformat()}"
+        spec = f"{column} = DATE '{end.isoformat()}'"
         if folder in present:
             where = f"{staged_path.rstrip('/')}/{folder}"
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{where}'")
