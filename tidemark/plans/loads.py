@@ -61,6 +61,14 @@ class Landing:
         )
 
 
+@dataclass(frozen=True)
+class Taken:
+    """How many rows a load took from its landing folder, and how many of them it put aside."""
+
+    delivered: int | None
+    rejected: int | None = 0
+
+
 def _refresh(spark: SparkSession, table: str) -> None:
     """Batches of a stream write through the stream's own session; drop this session's
     cached file listing of ``table`` so it sees the new files."""
@@ -77,24 +85,28 @@ def check_mode(mode: str) -> str:
 # ----------------------------------------------------------------------------- full refresh
 
 
-def load_full_refresh(spark: SparkSession, landing: Landing, table: str, location: str) -> None:
+def load_full_refresh(spark: SparkSession, landing: Landing, table: str, location: str) -> Taken:
     """Replace ``table`` with exactly the rows of the files landed since the last run, in
     one write. A run that finds no new file leaves the table as it was."""
 
+    replaced = []
+
     def replace(batch: DataFrame, batch_id: int) -> None:
         if spark.catalog.tableExists(table):
             batch.write.insertInto(table, overwrite=True)
         else:
             batch.write.format("parquet").option("path", location).saveAsTable(table)
+        replaced.append(batch_id)
 
     run_available(landing.stream(spark), landing.checkpoint, replace)
     _refresh(spark, table)
+    return Taken(spark.table(table).count() if replaced else 0)
 
 
 # ----------------------------------------------------------------------------- dated append
 
 
-def load_dated_append(spark: SparkSession, landing: Landing, table: str, location: str, run_date) -> None:
+def load_dated_append(spark: SparkSession, landing: Landing, table: str, location: str, run_date) -> Taken:
     """Append the rows of the newly landed files under ``run_date``'s ``load_year``,
     ``load_month`` and ``load_day`` partitions; earlier partitions are never rewritten.
     Nothing is deduplicated.
@@ -118,8 +130,10 @@ def load_dated_append(spark: SparkSession, landing: Landing, table: str, locatio
         raise ValueError(f"{table} is fed by {fed_by or 'other writers'}, not by the stream of {landing.checkpoint}")
 
     stamped = stamp_run_date(landing.stream(spark), F.lit(day)).drop("run_date")
+    before = spark.table(table).count()
     append_files(stamped, location, landing.checkpoint, ["load_year", "load_month", "load_day"])
     _refresh(spark, table)
+    return Taken(spark.table(table).count() - before)
 
 
 def load_changing_feed(spark: SparkSession, landing: Landing, table: str, location: str, run_date) -> None:
@@ -290,13 +304,24 @@ def merge_day(
     return spark.read.parquet(staged)
 
 
+def _taken(spark: SparkSession, history: HistoryTable, batches: list[str]) -> Taken:
+    """What the named batches delivered, from the rows that their merges staged and quarantined."""
+    delivered = rejected = 0
+    for batch in batches:
+        folder = _noted(spark, f"{history.staging}/{batch}/done").removesuffix("/merged")
+        stamp = _noted(spark, f"{history.staging}/{batch}/begun").split(" ", 1)[1]
+        delivered += spark.read.parquet(f"{folder}/delivered").count()
+        rejected += spark.table(history.quarantine).where(F.col("quarantined_at") == F.lit(stamp).cast("timestamp")).count()
+    return Taken(delivered, rejected)
+
+
 def load_scd2(
     spark: SparkSession,
     landing: Landing,
     history: HistoryTable,
     run_date,
     flagged: bool = True,
-) -> None:
+) -> Taken:
     """Daily SCD2 load: the files landed since the last run are the batch of ``run_date``.
 
     The history table is created when absent, so the first batch loads as all inserts. A load
@@ -304,13 +329,16 @@ def load_scd2(
     files that landed since are a batch of their own.
     """
     bootstrap_history(spark, history, landing.schema)
+    merged = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_day(spark, history, batch, run_date, flagged, batch_id=_batch_name(landing, batch_id))
+        merged.append(_batch_name(landing, batch_id))
 
     run_available(landing.stream(spark), landing.checkpoint, apply)
     for table in (history.name, history.quarantine):
         _refresh(spark, table)
+    return _taken(spark, history, merged)
 
 
 def run_load(
@@ -322,17 +350,16 @@ def run_load(
     run_date=None,
     history: HistoryTable | None = None,
     flagged: bool = True,
-) -> None:
+) -> Taken:
     """Dispatch on the load mode; an unknown mode raises before anything is read."""
     check_mode(mode)
     if mode == "f":
-        load_full_refresh(spark, landing, table, location)
-    elif mode == "i":
-        load_dated_append(spark, landing, table, location, run_date)
-    else:
-        if history is None:
-            raise ValueError("mode 'd' needs a history table")
-        load_scd2(spark, landing, history, run_date, flagged)
+        return load_full_refresh(spark, landing, table, location)
+    if mode == "i":
+        return load_dated_append(spark, landing, table, location, run_date)
+    if history is None:
+        raise ValueError("mode 'd' needs a history table")
+    return load_scd2(spark, landing, history, run_date, flagged)
 
 
 def stream_scd2(spark: SparkSession, landing: Landing, history: HistoryTable, flagged: bool = True) -> None:
