@@ -17,6 +17,7 @@ import datetime as dt
 import hashlib
 import json
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -181,7 +182,8 @@ class HistoryTable:
     """A partitioned SCD2 history table and its side tables.
 
     ``staging`` is a folder below which each merge stages its rows in a subfolder of its
-    own; ``quarantine`` is the table that receives rejected batch rows.
+    own; ``quarantine`` is the table that receives rejected batch rows. ``view``, if given, is a view
+    of the table for readers who must not see a load half published.
     """
 
     name: str
@@ -192,16 +194,25 @@ class HistoryTable:
     key: tuple[str, ...] = ("id",)
     flag_col: str | None = "flag"
     delete_value: str = scd2.DELETE_MARKER
+    view: str | None = None
+
+
+def _show(spark: SparkSession, history: HistoryTable, staged: str | None = None, ends: Iterable[dt.date] = ()) -> None:
+    """Switch the view of ``history``, if it has one, to rows that are about to be published."""
+    if history.view and (staged or not spark.catalog.tableExists(history.view)):
+        tables.switch_view(spark, history.view, history.name, staged, ends)
 
 
 def bootstrap_history(spark: SparkSession, history: HistoryTable, schema: T.StructType) -> None:
     """Create the empty history table (partitioned by ``end_date__``) when absent."""
     tables.create_history_table(spark, history.name, tables.history_schema(schema, history.flag_col), history.location)
+    _show(spark, history)
 
 
 def store_history(spark: SparkSession, history: HistoryTable, rows: DataFrame) -> None:
     """Create the history table from existing history rows (one write, all partitions)."""
     tables.store_partitioned(spark, history.name, rows, history.location)
+    _show(spark, history)
 
 
 def _note(spark: SparkSession, path: str, text: str) -> None:
@@ -264,6 +275,7 @@ def merge_day(
     day = as_date(first_date)
     done = _noted(spark, f"{batch_folder}/done")
     if done:
+        _show(spark, history, done, (day, OPEN_END))
         tables.publish_history_partitions(spark, history.name, done, day)
         return spark.read.parquet(done)
     # Each attempt stages below a folder of its own, so nothing half-written is read or replaced.
@@ -300,6 +312,7 @@ def merge_day(
     closed_today = hist.where(F.col(END_COL) == F.lit(day))
     staged = tables.stage_partitions(merged.unionByName(closed_today), f"{folder}/merged")
     _note(spark, f"{batch_folder}/done", staged)
+    _show(spark, history, staged, (day, OPEN_END))
     tables.publish_history_partitions(spark, history.name, staged, day)
     return spark.read.parquet(staged)
 
@@ -439,6 +452,7 @@ def stream_late_scd2(
         rejects = tables.stage_partitions(rejected, f"{folder}/rejected", day_col)
 
         ends = {e for e in tables.partition_ends(spark, history.name) if e >= days[0]} | tables.staged_dates(spark, staged)
+        _show(spark, history, staged, ends)
         tables.publish_partitions(spark, history.name, staged, sorted(ends))
         tables.publish_partitions(spark, history.quarantine, rejects, days, day_col)
 
@@ -475,7 +489,9 @@ def roll_back_history(spark: SparkSession, history: HistoryTable, day, request:
         _note(spark, f"{folder}/done", done)
     plan = json.loads(done)
     later = [e for e in tables.partition_ends(spark, history.name) if day < e < OPEN_END]
-    tables.publish_partitions(spark, history.name, plan["staged"], [OPEN_END, *map(as_date, plan["rewritten"]), *later])
+    ends = [OPEN_END, *map(as_date, plan["rewritten"]), *later]
+    _show(spark, history, plan["staged"], ends)
+    tables.publish_partitions(spark, history.name, plan["staged"], ends)
 
 
 def repair_history(spark: SparkSession, damaged: DataFrame, repaired: HistoryTable) -> None:

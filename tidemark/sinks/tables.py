@@ -112,6 +112,29 @@ def partition_ends(spark: SparkSession, table: str) -> list[dt.date]:
     return sorted(as_date(r["partition"].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
 
 
+def switch_view(spark: SparkSession, view: str, table: str, staged_path: str | None = None, ends: Iterable[dt.date] = ()) -> None:
+    """Make ``view`` show ``table`` with its partitions that end on ``ends`` replaced by the staged rows.
+
+    This is one change in the catalog, so a reader of the view sees all of a publish or nothing of it,
+    while :func:`publish_partitions` then changes the table one partition after the other. Partitions
+    that end after all present ones belong to the next publish and stay out of the view until then.
+    """
+    ends = set(ends)
+    schema = spark.table(table).schema
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+    dates = lambda days: ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    others = set(partition_ends(spark, table)) - ends
+    closed = others - {OPEN_END}
+    shown = [f"{END_COL} <= {dates([max(closed)])}"] if closed else []
+    shown += [f"{END_COL} = {dates([OPEN_END])}"] if OPEN_END not in ends else []
+    where = f"({' OR '.join(shown) or 'false'})" + (f" AND {END_COL} NOT IN ({dates(ends)})" if ends else "")
+    query = f"SELECT {columns} FROM {table} WHERE {where}"
+    if staged_path and staged_dates(spark, staged_path) & ends:
+        query += f" UNION ALL SELECT {columns} FROM parquet.`{staged_path}` WHERE {END_COL} IN ({dates(ends)})"
+    # Replacing a view would drop it for a moment; altering it does not.
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {query}")
+
+
 def overwrite_history_partitions(spark: SparkSession, table: str, staged: DataFrame, run_date: str | dt.date) -> None:
     """The same publish by rewriting: ``INSERT OVERWRITE`` each of the two partitions with a
     static partition spec (for catalogs that cannot re-point a partition)."""
