@@ -36,3 +36,14 @@ def test_matches_brute_force(spark):
     want = brute_force(texts)
     assert [i for i in range(len(texts)) if found[i] != want[i]] == []
     assert repeated_spans(docs.limit(0)).count() == 0
+
+
+def test_passages_just_too_short_stay(spark):
+    random.seed(4)
+    prose = lambda n: "".join(random.choices("abcdefghij ", k=n))
+    texts = []
+    for _ in range(150):
+        passage = prose(LENGTH - 5)
+        texts += [f"{prose(300)}1{passage}2{prose(300)}", f"{prose(300)}3{passage}4{prose(300)}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in repeated_spans(docs).where("n_removed > 0").collect()] == []
