@@ -46,3 +46,11 @@ def test_readers_see_all_of_a_load_or_nothing(spark, tmp_path, monkeypatch):
         before, earlier = text(), want
     loads.roll_back_history(spark, history, D1, "undo")
     assert_same_rows(rows(spark.table(history.view)), first)
+
+
+def test_stored_history_has_one_file_for_a_small_end_date(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", "DATE '2024-01-01' AS start_date__", "date_add(DATE '2024-02-01', int(id % 20)) AS end_date__")
+    name = f"{tables.new_database(spark, str(tmp_path))}.history"
+    tables.store_partitioned(spark, name, rows, f"{tmp_path}/history")
+    assert len(spark.table(name).inputFiles()) == 20
+    assert sorted(spark.table(name).collect()) == sorted(rows.collect())

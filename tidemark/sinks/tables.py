@@ -45,7 +45,9 @@ def create_history_table(spark: SparkSession, name: str, schema: T.StructType, l
 def store_partitioned(spark: SparkSession, table: str, rows: DataFrame, location: str) -> None:
     """Create a history table from existing rows: one partitioned write to ``location``,
     then the partitions found there are registered in the catalog."""
-    rows.write.mode("errorifexists").partitionBy(END_COL).parquet(location)
+    # Otherwise every task writes a file for every end date. Large dates are still written by several tasks.
+    dealt = rows.hint("rebalance", F.col(END_COL))
+    dealt.write.mode("errorifexists").partitionBy(END_COL).parquet(location)
     create_history_table(spark, table, rows.schema, location)
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.catalog.refreshTable(table)
