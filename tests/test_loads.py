@@ -299,3 +299,14 @@ def test_changing_feed_gains_a_column_and_adds_files_once(spark, tmp_path, monke
     found = spark.table(f"{db}.people").select("id", "name", "city", "load_day").collect()
     want = [(1, "Ada", None, "2024-03-01")] * 2 + [(2, "Bo", "Rome", "2024-03-02"), (3, "Cy", None, "2024-03-02")]
     assert sorted(map(tuple, found)) == want
+
+
+def test_changing_feed_takes_file_names_as_they_are(spark, tmp_path):
+    db = tables.new_database(spark, str(tmp_path))
+    landing = loads.Landing(f"{tmp_path}/landing", T.StructType.fromDDL("id long, name string"), f"{tmp_path}/progress")
+    (tmp_path / "landing").mkdir()
+    names = ["a[1].csv", "a{1}.csv", "a*.csv", "a%20b.csv", "a b.csv", "ab.csv"]
+    for i, name in enumerate(names):
+        (tmp_path / "landing" / name).write_text(f"id|name\n{i}|Ada\n")
+    loads.load_changing_feed(spark, landing, f"{db}.people", f"{tmp_path}/people", "2024-03-01")
+    assert sorted(r["id"] for r in spark.table(f"{db}.people").collect()) == list(range(len(names)))
